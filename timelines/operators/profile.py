@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from timelines.functions.scalars import col_of
 from timelines.operators.ordering import small_row_number
+from timelines.session import ship_package
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], cols: Sequence[str], names: Sequence[str] | None = None,
@@ -142,33 +146,49 @@ def histogram_by_label(long_df: DataFrame, label: str, bins: int, trim_sigma: fl
 def correlation_matrix(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    NULL when fewer than two such rows or either deviation is zero.  One
-    aggregate computes all pairs (the feature count is small).
+    NULL when fewer than two such rows or either deviation is zero.  Each
+    task reduces its rows to pairwise sums with NumPy (counts, sums, squares
+    and cross products over rows where both values are present); the
+    per-task sums, one small row per task, are added up by Spark and the
+    correlations are formed from them, so the data is read once and nothing
+    but feature-by-feature tables is shuffled.
     """
     names = list(names or cols)
-    aggs = []
-    idx = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            xa, xb = col_of(a).cast("double"), col_of(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull()
-            ya, yb = F.when(both, xa), F.when(both, xb)
-            cov = F.covar_samp(ya, yb)
-            sa, sb = F.stddev_samp(ya), F.stddev_samp(yb)
-            corr = F.when((sa > 0) & (sb > 0), cov / (sa * sb))
-            if i == j:
-                corr = F.when(sa > 0, F.lit(1.0))
-            aggs.append(corr.alias(f"r_{i}_{j}"))
-            idx.append((i, j))
-    one = df.agg(*aggs)
-    rows = []
-    for i, j in idx:
-        rows.append(F.struct(F.lit(names[i]).alias("feature_a"), F.lit(names[j]).alias("feature_b"),
-                             F.col(f"r_{i}_{j}").alias("corr")))
-        if i != j:
-            rows.append(F.struct(F.lit(names[j]).alias("feature_a"),
-                                 F.lit(names[i]).alias("feature_b"),
-                                 F.col(f"r_{i}_{j}").alias("corr")))
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    m = len(cols)
+    src = df.select(*[col_of(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    stats = ("n", "sa", "sb", "saa", "sbb", "sab")
+    schema = T.StructType([T.StructField(s, T.ArrayType(T.DoubleType())) for s in stats])
+
+    def partial(batches):
+        acc = {s: np.zeros((m, m)) for s in stats}
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            ok = ~np.isnan(x)
+            v = np.where(ok, x, 0.0)
+            okf = ok.astype(float)
+            acc["n"] += okf.T @ okf
+            acc["sa"] += v.T @ okf
+            acc["sb"] += okf.T @ v
+            acc["saa"] += (v * v).T @ okf
+            acc["sbb"] += okf.T @ (v * v)
+            acc["sab"] += v.T @ v
+        yield pd.DataFrame({s: [acc[s].reshape(-1).tolist()] for s in stats})
+
+    ship_package(df.sparkSession)
+    parts = src.mapInPandas(partial, schema)
+    exploded = parts.select(F.posexplode(F.arrays_zip(*stats)).alias("pos", "z"))
+    tot = exploded.groupBy("pos").agg(*[F.sum(f"z.{s}").alias(s) for s in stats])
+    n = F.col("n")
+    cov = (F.col("sab") - F.col("sa") * F.col("sb") / n)
+    va = (F.col("saa") - F.col("sa") * F.col("sa") / n)
+    vb = (F.col("sbb") - F.col("sb") * F.col("sb") / n)
+    corr = F.when((n >= 2) & (va > 1e-12 * F.greatest(F.col("saa"), F.lit(1e-300)))
+                  & (vb > 1e-12 * F.greatest(F.col("sbb"), F.lit(1e-300))),
+                  F.least(F.greatest(cov / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0)))
+    a_idx = (F.col("pos") / m).cast("int")
+    b_idx = (F.col("pos") % m).cast("int")
+    name_arr = F.array(*[F.lit(x) for x in names])
+    diag = a_idx == b_idx
+    return tot.select(F.element_at(name_arr, a_idx + 1).alias("feature_a"),
+                      F.element_at(name_arr, b_idx + 1).alias("feature_b"),
+                      F.when(diag, F.when(corr.isNotNull(), F.lit(1.0))).otherwise(corr).alias("corr"))

@@ -49,3 +49,35 @@ def stage_root(spark: SparkSession) -> str | None:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     return root or None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Functions run in Arrow batches are pickled by reference to their module,
+    so workers need the package; it is zipped once and added with
+    ``addPyFile``, which copies it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="timelines-pkg-")
+    archive = os.path.join(out_dir, "timelines.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("timelines",
+                                                os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
