@@ -19,6 +19,10 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Surrounding white space: ASCII space, tab, line feed, carriage return,
 # vertical tab and form feed.
 _EDGE_SPACE = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+# The whole text: optional surrounding white space around a plain decimal,
+# captured as group 1.
+_SPACED_DECIMAL = (r"^[ \t\n\r\x0B\f]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+                   r"[ \t\n\r\x0B\f]*$")
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _MICROS_PER_DAY = 86_400_000_000
@@ -43,18 +47,29 @@ def trimmed(c: str | Column) -> Column:
 
 def is_decimal_text(c: str | Column) -> Column:
     """True when the trimmed text is a plain signed decimal number."""
-    return F.coalesce(trimmed(c).rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(col_of(c).rlike(_SPACED_DECIMAL), F.lit(False))
 
 
 def to_number(c: str | Column) -> Column:
     """Text to double; anything but a trimmed plain decimal is NULL.
 
-    The pattern guard rejects what a bare cast would accept ("1d", "5f", hex
-    floats, "NaN", "Infinity"), and a finite check drops exponent overflow.
+    One regular-expression pass both trims and validates, so what a bare cast
+    would accept ("1d", "5f", hex floats, "NaN", "Infinity") is rejected.  A
+    decimal beyond the double range parses as infinity; :func:`parse_values`
+    also turns that into NULL.
     """
-    t = trimmed(c)
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.regexp_extract(col_of(c), _SPACED_DECIMAL, 1).try_cast("double")
+
+
+def parse_values(df, text: str, out: str):
+    """Add ``out``: the number in ``text`` (see :func:`to_number`), finite or NULL.
+
+    Two projections, so the parse runs once per row and the finite check reads
+    its result.
+    """
+    parsed = df.withColumn(out, to_number(text))
+    v = F.col(out)
+    return parsed.withColumn(out, F.when(F.abs(v) < F.lit(float("inf")), v))
 
 
 def smoking_recode(c: str | Column) -> Column:

@@ -23,11 +23,17 @@ def daily_panel(df: DataFrame, key: str, date: str, feature: str, value: str,
     when at least one value exists; every listed feature is always a column
     (spaces in names become underscores).  ``order_by`` decides "first" and
     must be unique per row; repeated copies of a row do not change the result.
+
+    Two aggregates: the first value per (entity, date, feature) as the minimum
+    of a (order..., value) struct, pre-reduced map-side, then a pivot over the
+    fixed feature list, which reads one small row per present feature.
     """
     kept = df.filter(col_of(value).isNotNull() & col_of(feature).isin(list(features)))
-    aggs = [first_valid(F.when(col_of(feature) == F.lit(f), col_of(value)), order_by)
-            .alias(safe_name(f)) for f in features]
-    return kept.groupBy(key, date).agg(*aggs)
+    key_struct = F.struct(*[col_of(o).alias(f"_o{i}") for i, o in enumerate(order_by)],
+                          col_of(value).alias("_v"))
+    firsts = kept.groupBy(key, date, feature).agg(F.min(key_struct)["_v"].alias("_v"))
+    wide = firsts.groupBy(key, date).pivot(feature, list(features)).agg(F.first("_v"))
+    return wide.withColumnsRenamed({f: safe_name(f) for f in features if safe_name(f) != f})
 
 
 def first_occurrence(df: DataFrame, key: str, kind: str, time: str, value: str,

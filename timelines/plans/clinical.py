@@ -45,9 +45,29 @@ def log_counts(stage: str, df: DataFrame, key: str) -> None:
         log.info("%s: %d rows, %d distinct %s", stage, row["n"], row["k"], key)
 
 
+_JOBS: dict = {}
+
+
+def jobs_for(cls, spark: SparkSession, data_dir: str):
+    """One jobs object per application, source folder and stage namespace.
+
+    Queries of one application share the stages (and the small driver-side
+    facts such as the feature list) instead of rebuilding them.
+    """
+    key = (cls.__name__, spark.sparkContext.applicationId, data_dir,
+           spark.conf.get("spark.timelines.stageNamespace", "default"))
+    if key not in _JOBS:
+        _JOBS[key] = cls(spark, data_dir)
+    return _JOBS[key]
+
+
 class ClinicalJobs:
     """The stages of the intensive-care build over one folder of tables."""
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "ClinicalJobs":
+        return jobs_for(cls, spark, data_dir)
+
     def __init__(self, spark: SparkSession, data_dir: str, store_root=_AUTO):
         apply_required_conf(spark)
         self.spark = spark
@@ -62,6 +82,12 @@ class ClinicalJobs:
     def _inputs(self, *names: str) -> list[str]:
         return [table_path(self.data_dir, n) for n in names]
 
+    @property
+    def all_inputs(self) -> list[str]:
+        """Every source table the cohort is built from."""
+        return self._inputs("chart_events", "item_dictionary", "admissions", "patients",
+                            "diagnoses", "procedure_events")
+
     @cached_property
     def chart_items(self) -> DataFrame:
         """Item id to feature name for chart rows (the later line wins)."""
@@ -77,13 +103,13 @@ class ClinicalJobs:
         raw = self.table("chart_events")
         listed = checked_broadcast(self.chart_items.select("item_id", F.lit(True).alias("listed")))
         rows = raw.dropDuplicates(["row_id"]).join(listed, "item_id", "left")
-        value_num = S.to_number("value")
+        rows = S.parse_values(rows, "value", "value_num")
         status = (F.when(F.col("listed").isNull(), F.lit("unlisted_item"))
-                  .when(value_num.isNull(), F.lit("unparseable_value"))
+                  .when(F.col("value_num").isNull(), F.lit("unparseable_value"))
                   .otherwise(F.lit("valid")))
         return rows.select("row_id", "stay_id", "item_id", "chart_time", "store_time", "value",
-                           value_num.alias("value_num"),
-                           S.day_of("chart_time").alias("chart_date"), status.alias("status"))
+                           "value_num", S.day_of("chart_time").alias("chart_date"),
+                           status.alias("status"))
 
     @cached_property
     def ingested(self) -> DataFrame:
@@ -245,13 +271,16 @@ class ClinicalJobs:
         return [("panel", panel), ("non_negative", s3), ("complete", s4), ("final_day", s5),
                 ("no_outliers", s6)]
 
-    @cached_property
-    def cohort(self) -> DataFrame:
+    def _build_cohort(self) -> DataFrame:
         steps = self.cohort_steps
         for name, df in steps:
             log_counts(f"cohort/{name}", df, "stay_id")
+        return steps[-1][1]
+
+    @cached_property
+    def cohort(self) -> DataFrame:
         return self.store.materialize(
-            "cohort", lambda: steps[-1][1], {"v": 1},
+            "cohort", self._build_cohort, {"v": 1},
             self._inputs("chart_events", "item_dictionary", "admissions", "patients",
                          "diagnoses", "procedure_events"))
 
@@ -275,12 +304,12 @@ def ingest_chart_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with an unlisted item or a value that is not a plain decimal are kept
     in the quarantine (``ClinicalJobs.quarantine``) with their reason.
     """
-    return ClinicalJobs(spark, data_dir).valid_events
+    return ClinicalJobs.of(spark, data_dir).valid_events
 
 
 def chart_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows set aside at ingest, with the reason."""
-    return ClinicalJobs(spark, data_dir).quarantine
+    return ClinicalJobs.of(spark, data_dir).quarantine
 
 
 def resolve_item_dictionary(spark: SparkSession, data_dir: str,
@@ -291,38 +320,38 @@ def resolve_item_dictionary(spark: SparkSession, data_dir: str,
 
 def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named, numeric, dated measurements ready for the daily pivot."""
-    return ClinicalJobs(spark, data_dir).cleaned.select(
+    return ClinicalJobs.of(spark, data_dir).cleaned.select(
         "row_id", "stay_id", "feature", "chart_time", "chart_date", "value_num")
 
 
 def stay_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stay: durations, outcome, capped age and gender."""
-    return ClinicalJobs(spark, data_dir).stay_details
+    return ClinicalJobs.of(spark, data_dir).stay_details
 
 
 def first_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stay: first start (as days after admission) and first value of each procedure."""
-    return ClinicalJobs(spark, data_dir).first_procedures
+    return ClinicalJobs.of(spark, data_dir).first_procedures
 
 
 def diagnosis_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admitted stay: 0/1 flags of the chronic-condition code groups."""
-    return ClinicalJobs(spark, data_dir).diagnosis_flags
+    return ClinicalJobs.of(spark, data_dir).diagnosis_flags
 
 
 def build_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged daily table of first readings and stay-level columns."""
-    return ClinicalJobs(spark, data_dir).panel
+    return ClinicalJobs.of(spark, data_dir).panel
 
 
 def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready cohort of stays observed through discharge."""
-    return ClinicalJobs(spark, data_dir).cohort
+    return ClinicalJobs.of(spark, data_dir).cohort
 
 
 def cohort_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct stays after each cohort rule."""
-    steps = ClinicalJobs(spark, data_dir).cohort_steps
+    steps = ClinicalJobs.of(spark, data_dir).cohort_steps
     return AG.stage_counts(steps, "stay_id", entities_name="n_stays")
 
 
@@ -332,7 +361,7 @@ def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     Compliance is computed from tidal volume, plateau pressure and total PEEP
     as charted (``Tidal_ml``, ``Plateau_Pressure``, ``Total_PEEP_cmH2O``).
     """
-    panel = ClinicalJobs(spark, data_dir).panel
+    panel = ClinicalJobs.of(spark, data_dir).panel
     return panel.select(
         "stay_id", "chart_date",
         S.bmi("Weight_kg", "Height_inches").alias("BMI"),
@@ -342,7 +371,7 @@ def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stay, the first recorded value of each panel measurement."""
-    jobs = ClinicalJobs(spark, data_dir)
+    jobs = ClinicalJobs.of(spark, data_dir)
     panel = jobs.panel
     cols = [S.safe_name(f) for f in jobs.chart_features] + [
         d for d in P.DERIVED_MEASURES if d in panel.columns]
@@ -353,7 +382,7 @@ def stay_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of admitted stays in each chronic-condition group."""
-    flags = ClinicalJobs(spark, data_dir).diagnosis_flags
+    flags = ClinicalJobs.of(spark, data_dir).diagnosis_flags
     return AG.flag_prevalence(flags, {g: S.safe_name(g) for g in P.DIAGNOSIS_GROUPS})
 
 
@@ -365,7 +394,7 @@ def observed_through_discharge_panel(spark: SparkSession, data_dir: str,
     is their discharge day, then drops rows more than four sample deviations
     from the mean on any feature.
     """
-    jobs = ClinicalJobs(spark, data_dir)
+    jobs = ClinicalJobs.of(spark, data_dir)
     daily = AG.daily_panel(jobs.cleaned, "stay_id", "chart_date", "feature", "value_num",
                            list(features), ["chart_time", "row_id"])
     adm = jobs.table("admissions", ["stay_id", "admit_time", "disch_time"])
@@ -385,5 +414,5 @@ CSV_HEADER_NAMES = {"Chronic_Kidney_Disease": "Chronic Kidney Disease",
 def export_cohort(spark: SparkSession, data_dir: str, path: str) -> str:
     """Write the cohort as one folder of headed CSV parts, floats at five places."""
     from timelines.sources.stages import export_csv
-    cohort = ClinicalJobs(spark, data_dir).cohort.select(*P.COHORT_COLUMNS)
+    cohort = ClinicalJobs.of(spark, data_dir).cohort.select(*P.COHORT_COLUMNS)
     return export_csv(cohort, path, decimals=5, header_names=CSV_HEADER_NAMES)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from timelines.operators import attribution as XP
 from timelines.plans import presets as P
+from timelines.plans.clinical import jobs_for
 from timelines.plans.registry import RegistryJobs
 from timelines.plans.splits import registry_split
 
@@ -38,8 +39,12 @@ def interaction_score(X: np.ndarray) -> np.ndarray:
 class Explained:
     """Test steps, training background and both explainers' tables."""
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "Explained":
+        return jobs_for(cls, spark, data_dir)
+
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.jobs = RegistryJobs(spark, data_dir)
+        self.jobs = RegistryJobs.of(spark, data_dir)
         self.split = registry_split(self.jobs)
 
     @cached_property
@@ -81,40 +86,40 @@ class Explained:
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley values of each test step scored alone, per feature, with the base value."""
-    return Explained(spark, data_dir).stateless
+    return Explained.of(spark, data_dir).stateless
 
 
 def stateful_linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley values of each test step scored from its carried state, zero-state base."""
-    return Explained(spark, data_dir).stateful
+    return Explained.of(spark, data_dir).stateful
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by mean absolute stateless attribution."""
-    return XP.global_importance(Explained(spark, data_dir).stateless).select(
+    return XP.global_importance(Explained.of(spark, data_dir).stateless).select(
         F.col("rank").cast("int"), "feature", "mean_abs_phi")
 
 
 def dependence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """SaO2 value and attribution beside blood urea nitrogen, per explained step."""
-    return XP.dependence(Explained(spark, data_dir).stateless, KEYS, "SaO2",
+    return XP.dependence(Explained.of(spark, data_dir).stateless, KEYS, "SaO2",
                          "blood_urea_nitrogen")
 
 
 def strongest_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature, the feature whose value most shapes its stateful attribution."""
     names = [P.DISPLAY_NAMES.get(f, f) for f in P.REGISTRY_FEATURES]
-    return XP.strongest_partner(Explained(spark, data_dir).stateful, KEYS, names)
+    return XP.strongest_partner(Explained.of(spark, data_dir).stateful, KEYS, names)
 
 
 def explanation_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per step: rebuilt stateful prediction and its largest contribution."""
-    return XP.explanation_trace(Explained(spark, data_dir).stateful, KEYS)
+    return XP.explanation_trace(Explained.of(spark, data_dir).stateful, KEYS)
 
 
 def local_accuracy_check(spark: SparkSession, data_dir: str, tol: float = 1e-6) -> DataFrame:
     """Whether each explainer's rebuilt value at the last step equals the sequence score."""
-    ex = Explained(spark, data_dir)
+    ex = Explained.of(spark, data_dir)
     pred = ex.whole_sequence_score
     parts = []
     for name, attr in (("stateless", ex.stateless), ("stateful", ex.stateful)):
@@ -129,25 +134,25 @@ def local_accuracy_check(spark: SparkSession, data_dir: str, tol: float = 1e-6)
 
 def delta_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-step change of each stateful attribution plus the carried previous total."""
-    return XP.delta_attributions(Explained(spark, data_dir).stateful, "HADM_ID", "step")
+    return XP.delta_attributions(Explained.of(spark, data_dir).stateful, "HADM_ID", "step")
 
 
 def offset_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stateless attributions plus a history feature that makes up the stateful total."""
-    ex = Explained(spark, data_dir)
+    ex = Explained.of(spark, data_dir)
     return XP.offset_attributions(ex.stateless, ex.stateful, KEYS)
 
 
 def explainer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rebuilt prediction of each explainer and how often the stateful one is larger."""
-    ex = Explained(spark, data_dir)
+    ex = Explained.of(spark, data_dir)
     return XP.compare_explainers(ex.stateless, ex.stateful, KEYS)
 
 
 def sampled_interaction_attributions(spark: SparkSession, data_dir: str,
                                      n_pairs: int = 1024) -> DataFrame:
     """Kernel Shapley values of a black-box interaction scorer from sampled coalitions."""
-    ex = Explained(spark, data_dir)
+    ex = Explained.of(spark, data_dir)
     bg = np.array([[ex.background[f] for f in P.REGISTRY_FEATURES]])
     names = [P.DISPLAY_NAMES.get(f, f) for f in P.REGISTRY_FEATURES]
     attr = XP.kernel_attributions(ex.test_steps, KEYS, P.REGISTRY_FEATURES, interaction_score,

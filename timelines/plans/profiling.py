@@ -24,7 +24,7 @@ _DAY_US = 86_400_000_000
 
 def item_frequency(spark: SparkSession, data_dir: str, k: int = 300) -> DataFrame:
     """The k most charted items (copies once, any value) with catalogue labels."""
-    jobs = ClinicalJobs(spark, data_dir)
+    jobs = ClinicalJobs.of(spark, data_dir)
     counts = PR.item_frequency(jobs.ingested)
     top = PR.top_items(counts, "item_id", "n_rows", k)
     return label_items(top, jobs.table("item_catalog")).select(
@@ -33,21 +33,21 @@ def item_frequency(spark: SparkSession, data_dir: str, k: int = 300) -> DataFram
 
 def item_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: distinct stay-days on which it was charted."""
-    jobs = ClinicalJobs(spark, data_dir)
+    jobs = ClinicalJobs.of(spark, data_dir)
     cov = PR.item_day_coverage(jobs.ingested, "stay_id", "chart_date")
     return label_items(cov, jobs.table("item_catalog")).select("item_id", "label", "n_days")
 
 
 def completeness_curve(spark: SparkSession, data_dir: str, max_k: int = 99) -> DataFrame:
     """Stay-days holding all of the k best-covered items, k = 0 .. max_k."""
-    jobs = ClinicalJobs(spark, data_dir)
+    jobs = ClinicalJobs.of(spark, data_dir)
     return PR.completeness_curve(jobs.ingested, "stay_id", "chart_date", max_k=max_k)
 
 
 def value_parsing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each distinct raw text of a named item converts, with the smoking recode."""
     from timelines.functions.scalars import smoking_recode
-    clean = ClinicalJobs(spark, data_dir).cleaned
+    clean = ClinicalJobs.of(spark, data_dir).cleaned
     g = clean.groupBy("feature", "value").agg(F.first("value_num").alias("value_num"),
                                                F.count(F.lit(1)).alias("n_rows"))
     return g.select("feature", "value", "value_num",
@@ -62,7 +62,7 @@ QUALITY_PROBLEMS = ["repeated_copy", "unlisted_item", "unparseable_value", "unkn
 
 def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the log per data-quality problem (a row can count under several)."""
-    jobs = ClinicalJobs(spark, data_dir)
+    jobs = ClinicalJobs.of(spark, data_dir)
     raw = jobs.table("chart_events", ["row_id"])
     copies = raw.agg((F.count(F.lit(1)) - F.count_distinct("row_id")).alias("n_rows")).select(
         F.lit("repeated_copy").alias("problem"), F.col("n_rows").cast("long"))
@@ -85,21 +85,21 @@ def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts and shares in the cohort, by row and by stay."""
-    cohort = ClinicalJobs(spark, data_dir).cohort
+    cohort = ClinicalJobs.of(spark, data_dir).cohort
     return AG.class_balance(cohort, "DEATH", level="row").unionByName(
         AG.class_balance(cohort, "DEATH", key="stay_id", level="stay"))
 
 
 def column_presence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-missing values per panel column, most present first."""
-    panel = ClinicalJobs(spark, data_dir).panel
+    panel = ClinicalJobs.of(spark, data_dir).panel
     return PR.non_null_counts(panel, exclude=("stay_id", "chart_date")).select(
         F.col("rank").cast("int"), "column_name", "n_present")
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of the cohort measurements."""
-    cohort = ClinicalJobs(spark, data_dir).cohort
+    cohort = ClinicalJobs.of(spark, data_dir).cohort
     return PR.describe(cohort, P.COHORT_MEASUREMENTS + ["AGE", "Day"])
 
 
@@ -109,7 +109,7 @@ def _cohort_long(cohort: DataFrame, extra: list[str]) -> DataFrame:
 
 def feature_histograms_by_outcome(spark: SparkSession, data_dir: str, bins: int = 22) -> DataFrame:
     """Equal-width histograms of the cohort measurements per outcome, after a 3-sigma trim."""
-    cohort = ClinicalJobs(spark, data_dir).cohort
+    cohort = ClinicalJobs.of(spark, data_dir).cohort
     long_df = _cohort_long(cohort, ["DEATH"])
     return PR.histogram_by_label(long_df, "DEATH", bins, trim_sigma=3.0)
 
@@ -129,7 +129,7 @@ def _last_two(cohort: DataFrame) -> DataFrame:
 
 def outcome_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Death rate of stays whose measurement fell or rose over their last two cohort days."""
-    pairs = _last_two(ClinicalJobs(spark, data_dir).cohort)
+    pairs = _last_two(ClinicalJobs.of(spark, data_dir).cohort)
     d = F.when(F.col("after") < F.col("before"), F.lit("fell")).when(
         F.col("after") > F.col("before"), F.lit("rose"))
     return (pairs.withColumn("direction", d).filter(F.col("direction").isNotNull())
@@ -139,7 +139,7 @@ def outcome_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_pair_profile(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """A measurement on the last two days, binned on both, against the outcome."""
-    pairs = _last_two(ClinicalJobs(spark, data_dir).cohort).filter(
+    pairs = _last_two(ClinicalJobs.of(spark, data_dir).cohort).filter(
         F.col("before").isNotNull() & F.col("after").isNotNull())
     rng = pairs.groupBy("feature").agg(F.least(F.min("before"), F.min("after")).alias("lo"),
                                        F.greatest(F.max("before"), F.max("after")).alias("hi"))
@@ -157,7 +157,7 @@ def day_pair_profile(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
 
 def step_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position (from 1, rows not days) and length of every cohort row within its stay."""
-    cohort = ClinicalJobs(spark, data_dir).cohort
+    cohort = ClinicalJobs.of(spark, data_dir).cohort
     return index_steps(cohort, "stay_id", ["chart_date"]).select(
         "stay_id", "chart_date", F.col("step").cast("int"), "length")
 
@@ -174,19 +174,19 @@ def window_features(cohort: DataFrame, n: int, side: str = "last") -> DataFrame:
 
 def fixed_window_features(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """One wide row per stay from its last n cohort days, for tree models."""
-    return window_features(ClinicalJobs(spark, data_dir).cohort, n, "last")
+    return window_features(ClinicalJobs.of(spark, data_dir).cohort, n, "last")
 
 
 def entity_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cohort stays ranked by first chart date, then id."""
-    cohort = ClinicalJobs(spark, data_dir).cohort
+    cohort = ClinicalJobs.of(spark, data_dir).cohort
     return entities(cohort, "stay_id", "chart_date", "first_chart_date").select(
         "stay_id", "first_chart_date", F.col("position").cast("int"))
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of each measurement on the stay's last cohort day against death."""
-    cohort = ClinicalJobs(spark, data_dir).cohort
+    cohort = ClinicalJobs.of(spark, data_dir).cohort
     idx = index_steps(cohort, "stay_id", ["chart_date"])
     last = idx.filter(F.col("step") == F.col("length"))
     long_df = PR.unpivot(last, ["stay_id", "DEATH"], P.COHORT_MEASUREMENTS)

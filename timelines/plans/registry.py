@@ -20,7 +20,7 @@ from timelines.operators import filters as PF
 from timelines.operators import profile as PR
 from timelines.operators import sequences as WN
 from timelines.plans import presets as P
-from timelines.plans.clinical import log_counts
+from timelines.plans.clinical import jobs_for, log_counts
 from timelines.session import apply_required_conf, stage_root
 from timelines.sources.stages import StageStore
 from timelines.sources.tables import read_table, table_path
@@ -45,6 +45,10 @@ REGISTRY_COLUMNS = ["HADM_ID", "date_daily", "Day", "Creatinine", "Haemoglobin",
 class RegistryJobs:
     """Stages of the registry build over one folder of tables."""
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "RegistryJobs":
+        return jobs_for(cls, spark, data_dir)
+
     def __init__(self, spark: SparkSession, data_dir: str, store_root=_AUTO):
         apply_required_conf(spark)
         self.spark = spark
@@ -55,6 +59,10 @@ class RegistryJobs:
     def table(self, name: str, cols: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, cols)
 
+    @property
+    def all_inputs(self) -> list[str]:
+        return [table_path(self.data_dir, n) for n in ("registry_patients", "registry_daily")]
+
     @cached_property
     def steps(self) -> list[tuple[str, DataFrame]]:
         """Patients and daily rows after each filter, in order."""
@@ -105,58 +113,58 @@ class RegistryJobs:
 
 def build_registry_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry brought to the cohort's names: complete rows, known outcomes, day > 0."""
-    return RegistryJobs(spark, data_dir).cohort
+    return RegistryJobs.of(spark, data_dir).cohort
 
 
 def registry_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct patients after each registry filter."""
-    return AG.stage_counts(RegistryJobs(spark, data_dir).steps, "pin",
+    return AG.stage_counts(RegistryJobs.of(spark, data_dir).steps, "pin",
                            entities_name="n_patients")
 
 
 def registry_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts and shares of followed registry rows, by row and by patient."""
-    rows = RegistryJobs(spark, data_dir).followed
+    rows = RegistryJobs.of(spark, data_dir).followed
     return AG.class_balance(rows, "DEATH", level="row").unionByName(
         AG.class_balance(rows, "DEATH", key="HADM_ID", level="patient"))
 
 
 def registry_final_day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: last daily date and whether it is the outcome or discharge date."""
-    cohort = RegistryJobs(spark, data_dir).cohort
+    cohort = RegistryJobs.of(spark, data_dir).cohort
     return WN.ends_on_outcome(cohort, "HADM_ID", "date_daily", ["date_outcome", "date_discharge"])
 
 
 def day_index_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows per day index below the cap."""
-    rows = RegistryJobs(spark, data_dir).followed
+    rows = RegistryJobs.of(spark, data_dir).followed
     return rows.groupBy("Day").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def stay_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per sequence length and outcome."""
-    seqs = RegistryJobs(spark, data_dir).sequences
+    seqs = RegistryJobs.of(spark, data_dir).sequences
     return seqs.groupBy("length", F.col("label").alias("DEATH")).agg(
         F.count(F.lit(1)).alias("n_patients"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of the sixteen registry model features."""
-    rows = RegistryJobs(spark, data_dir).followed
+    rows = RegistryJobs.of(spark, data_dir).followed
     names = [P.DISPLAY_NAMES.get(f, f) for f in P.REGISTRY_FEATURES]
     return PR.correlation_matrix(rows, P.REGISTRY_FEATURES, names)
 
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One zero-padded feature matrix per registry patient."""
-    seqs = RegistryJobs(spark, data_dir).sequences
+    seqs = RegistryJobs.of(spark, data_dir).sequences
     return WN.pad_sequences(seqs, len(P.REGISTRY_FEATURES)).select(
         "HADM_ID", "length", F.col("label").cast("int"), "x")
 
 
 def truncated_sequences(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Registry sequences cut to their last k steps; shorter ones kept whole."""
-    steps = RegistryJobs(spark, data_dir).sequence_steps
+    steps = RegistryJobs.of(spark, data_dir).sequence_steps
     return WN.truncate(steps, k, "last").select("HADM_ID", "date_daily", F.col("step").cast("int"),
                                                 "length")
 
@@ -169,7 +177,7 @@ def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_stays(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k longest registry sequences, ties by id."""
-    seqs = RegistryJobs(spark, data_dir).sequences
+    seqs = RegistryJobs.of(spark, data_dir).sequences
     top = PR.top_items(seqs.select("HADM_ID", "length", F.col("label").alias("DEATH")),
                        "HADM_ID", "length", k)
     return top.select(F.col("rank").cast("int"), "HADM_ID", "length", F.col("DEATH").cast("int"))

@@ -107,7 +107,7 @@ def lead_time_curve_of(stepwise: DataFrame) -> DataFrame:
 
 
 def _stepwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stepwise_scores(RegistryJobs(spark, data_dir).sequence_steps)
+    return stepwise_scores(RegistryJobs.of(spark, data_dir).sequence_steps)
 
 
 def stepwise_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,11 @@ def stage_root(spark: SparkSession) -> str | None:
     Returns None when the session names none; jobs then run fully lazily and
     keep no stage between runs.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     return root or None
 
 

@@ -80,10 +80,13 @@ class StageStore:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._fs = _Fs(spark) if root else None
+        # Stages live under a namespace (default "default"); a run that must
+        # not reuse earlier stages sets spark.timelines.stageNamespace.
+        self.namespace = spark.conf.get("spark.timelines.stageNamespace", "default")
 
     def stage_path(self, name: str, params: dict, inputs: list[str]) -> str:
         sigs = [self._fs.signature(p) for p in inputs]
-        return f"{self.root}/stages/{name}/{_fingerprint(name, params, sigs)}"
+        return f"{self.root}/stages/{self.namespace}/{name}/{_fingerprint(name, params, sigs)}"
 
     def materialize(self, name: str, build: Callable[[], DataFrame],
                     params: dict | None = None, inputs: list[str] | None = None) -> DataFrame:
