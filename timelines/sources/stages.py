@@ -45,6 +45,9 @@ class _Fs:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return bool(self._fs(p).getFileStatus(self._path(p)).isDirectory())
+
     def rename(self, src: str, dst: str) -> bool:
         fs = self._fs(src)
         parent = self._path(dst).getParent()

@@ -93,3 +93,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
         out.append(c.alias(name))
     df = raw.select(*out)
     return df.limit(limit) if limit is not None else df
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1
+                ) -> DataFrame:
+    """A table as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is streamed from its folder with a file-name filter.
+    """
+    from timelines.sources.stages import _Fs
+
+    path = table_path(data_dir, name)
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if _Fs(spark).is_dir(path):
+        return reader.parquet(path)
+    parent, _, file_name = path.rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(parent)
