@@ -416,3 +416,23 @@ def export_cohort(spark: SparkSession, data_dir: str, path: str) -> str:
     from timelines.sources.stages import export_csv
     cohort = ClinicalJobs.of(spark, data_dir).cohort.select(*P.COHORT_COLUMNS)
     return export_csv(cohort, path, decimals=5, header_names=CSV_HEADER_NAMES)
+
+
+def export_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cohort as headed CSV (floats at five places) and read the text back.
+
+    The folder goes under the shared stage folder, named by a fingerprint of
+    the inputs; a rerun replaces it atomically (the previous folder is kept
+    aside).  The returned rows are the file's text fields.
+    """
+    jobs = ClinicalJobs.of(spark, data_dir)
+    if jobs.store.root is None:
+        raise ValueError("the export is written under spark.checkpoint.dir; set it")
+    sigs = [jobs.store._fs.signature(p) for p in jobs.all_inputs]
+    from timelines.sources.stages import _fingerprint
+    path = (f"{jobs.store.root}/exports/{jobs.store.namespace}/cohort_csv/"
+            f"{_fingerprint('cohort_csv', {'v': 1}, sigs)}")
+    export_cohort(spark, data_dir, path)
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    back = {v: k for k, v in CSV_HEADER_NAMES.items()}
+    return text.withColumnsRenamed(back).select(*P.COHORT_COLUMNS)
