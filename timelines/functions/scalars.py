@@ -158,3 +158,19 @@ def first_valid(value: str | Column, order_by: Sequence[str | Column]) -> Column
     v = col_of(value)
     key = F.when(v.isNotNull(), F.struct(*[col_of(o) for o in order_by]))
     return F.min_by(v, key)
+
+
+def recode_values(feature: str | Column, value: str | Column,
+                  rules: dict[str, "callable"] | None = None) -> Column:
+    """Per-feature conversion of raw text to a number, defaulting to :func:`to_number`.
+
+    ``rules`` maps a feature name to a function of the text column; the
+    result is one CASE over the feature name.
+    """
+    expr = None
+    for name, rule in (rules or {}).items():
+        cond = col_of(feature) == F.lit(name)
+        expr = F.when(cond, rule(col_of(value)).cast("double")) if expr is None else expr.when(
+            cond, rule(col_of(value)).cast("double"))
+    default = to_number(value)
+    return default if expr is None else expr.otherwise(default)

@@ -106,3 +106,14 @@ def flag_prevalence(df: DataFrame, cols: Mapping[str, str], name: str = "group_n
                     for i, c in enumerate(cols.values())])
     stack = ", ".join(f"'{n}', f{i}" for i, n in enumerate(cols))
     return sums.selectExpr(f"stack({len(cols)}, {stack}) as ({name}, {count_name})")
+
+
+def length_distribution(seqs: DataFrame, length: str = "length", label: str | None = None,
+                        key: str = "n_entities") -> DataFrame:
+    """Entities per sequence length (and label), beside the mean length per label."""
+    by = [length] + ([label] if label else [])
+    counts = seqs.groupBy(*by).agg(F.count(F.lit(1)).alias(key))
+    if not label:
+        return counts
+    means = seqs.groupBy(label).agg(F.avg(length).alias("mean_length"))
+    return counts.join(means, label, "left")

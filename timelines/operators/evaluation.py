@@ -46,6 +46,14 @@ def split_overlap(rows: DataFrame, split: DataFrame, key: str) -> DataFrame:
         F.sum((F.col("_ns") > 1).cast("long")).alias("n_rows_shared"))
 
 
+def pool(*parts: DataFrame) -> DataFrame:
+    """Rows of several sides (train, test) together, matched by column name."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def class_weight_row(labels: DataFrame, label: str, scope: str) -> DataFrame:
     """Negatives, positives and the positive weight sqrt(neg / pos), NULL without positives."""
     g = labels.agg(F.sum((col_of(label) == 0).cast("long")).alias("n_neg"),

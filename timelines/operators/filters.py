@@ -135,3 +135,15 @@ def attach(df: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame
 def attach_optional(df: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Left join to a table with one row per key; unmatched rows keep NULLs."""
     return df.join(dim, key, "left")
+
+
+def derive(df: DataFrame, formulas: Mapping[str, tuple]) -> DataFrame:
+    """Add each derived column whose required input columns all exist.
+
+    ``formulas`` maps a name to (function, input names); the function takes
+    the input columns and returns a Column.
+    """
+    have = set(df.columns)
+    add = {name: fn(*[col_of(i) for i in inputs]) for name, (fn, inputs) in formulas.items()
+           if all(i in have for i in inputs)}
+    return df.withColumns(add) if add else df

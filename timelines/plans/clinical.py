@@ -222,11 +222,9 @@ class ClinicalJobs:
 
     def derive(self, df: DataFrame) -> DataFrame:
         """Add each derived measure whose inputs are all columns of ``df``."""
-        have = set(df.columns)
         fns = {"bmi": S.bmi, "oxygenation_ratio": S.oxygenation_ratio, "compliance": S.compliance}
-        add = {name: fns[fn](*inputs) for name, (fn, inputs) in P.DERIVED_MEASURES.items()
-               if all(i in have for i in inputs)}
-        return df.withColumns(add) if add else df
+        return PF.derive(df, {name: (fns[fn], inputs)
+                              for name, (fn, inputs) in P.DERIVED_MEASURES.items()})
 
     def _build_panel(self) -> DataFrame:
         pivot = self.derive(self.daily_pivot)
