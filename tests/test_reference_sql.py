@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from timelines.plans import clinical, profiling
+from timelines.plans import clinical, profiling, registry, risk
 from timelines.plans.oracles import ORACLE_SQL
 
 JOBS = {
@@ -34,11 +34,7 @@ JOBS = {
 }
 for name in ORACLE_SQL:
     if name not in JOBS:
-        from timelines.plans import registry, risk, splits  # noqa: F401  (imported for lookup)
-        for mod in (registry, risk, splits, profiling, clinical):
-            if hasattr(mod, name):
-                JOBS[name] = getattr(mod, name)
-                break
+        JOBS[name] = next(getattr(m, name) for m in (registry, risk) if hasattr(m, name))
 
 
 def _text(v) -> str | None:
