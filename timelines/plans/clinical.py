@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timelines.functions import scalars as S
@@ -286,12 +286,14 @@ class ClinicalJobs:
 def require_final_step(df: DataFrame, key: str, day: str, end_day: str) -> DataFrame:
     """Keep entities whose largest remaining day equals their final day.
 
-    One aggregate per entity (pre-reduced map-side) and a semi join, rather
-    than a window that would hold a whole entity in one task.
+    A window over each entity's daily rows: one shuffle by entity, and the
+    rows above it are computed once (an aggregate joined back would read
+    them twice).  An entity's rows are its days, so a window partition is
+    bounded by the length of a stay, not by the size of the log.
     """
-    ends = (df.groupBy(key).agg(F.max(day).alias("_last"), F.max(end_day).alias("_end"))
-            .filter(F.col("_last") == F.col("_end")))
-    return PF.keep_entities(df, ends, key)
+    w = Window.partitionBy(key)
+    return (df.withColumn("_last", F.max(day).over(w)).withColumn("_end", F.max(end_day).over(w))
+            .filter(F.col("_last") == F.col("_end")).drop("_last", "_end"))
 
 
 # -- jobs over one folder of tables ----------------------------------------
