@@ -41,17 +41,18 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_text(rows: DataFrame, keep: list[str], fields: T.StructType,
-             start: Callable[[], Callable[[bytes], Iterable[tuple]]],
-             text: str = "text") -> DataFrame:
+             start: Callable[[], Callable[..., Iterable[tuple]]],
+             text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
     """Apply a Python function to each whole text, in Arrow batches.
 
     ``start`` runs once per task and returns the function; that gets a text as UTF-8 bytes (a null
-    text as none) and returns the rows to emit, which follow the row's ``keep`` columns.
+    text as none) and the row's values of ``also``, and returns the rows to emit, which follow the row's
+    ``keep`` columns.
     """
     spark = rows.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
-    source = rows.select(*keep, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("__text"))
+    source = rows.select(*keep, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("__text"), *also)
     schema = T.StructType([*(source.schema[name] for name in keep), *fields.fields])
     arrow = to_arrow_schema(fields)
 
@@ -59,8 +60,8 @@ def per_text(rows: DataFrame, keep: list[str], fields: T.StructType,
         work = start()
         for batch in batches:
             taken, found = [], []
-            for i, value in enumerate(batch.column(len(keep))):
-                for row in work(value.as_py()):
+            for i, values in enumerate(zip(*batch.columns[len(keep):])):
+                for row in work(*(v.as_py() for v in values)):
                     taken.append(i)
                     found.append(row)
             kept = [batch.column(i).take(pa.array(taken, pa.int32())) for i in range(len(keep))]
