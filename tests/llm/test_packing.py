@@ -10,13 +10,13 @@ from timelines.llm.packing import OpenSequences, pack_documents
 
 @pytest.fixture(scope="module")
 def path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_pieces_rebuild_every_document_without_gaps(spark, odd_documents, path):
     from tokenizers import Tokenizer
 
-    plain = Tokenizer.from_file(path)
+    plain = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
     texts = ["one two, three.\nfour it's five 12 34", " leading", "trailing ", "tab \t x", "é   wide"]
     docs = spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string").unionByName(
         odd_documents.selectExpr("cast(monotonically_increasing_id() % 1000 + 1000 * spark_partition_id() + 500 as long) as doc_id", "text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import array
+import base64
 import os
 from collections.abc import Iterator
 
@@ -15,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from timelines.llm.tables import ROWS_PER_BATCH, read_documents
 from timelines.session import ship_package
 
-CACHED_WORDS = 300_000
+#: How texts are split before their parts are encoded.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECE = T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -23,42 +26,16 @@ PIECE = T.StructType([
 ])
 
 
-class Encoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes, kept per word.
+def load_encoding(path: str):
+    """The byte-level encoding whose token ranks stand in the file at ``path``, without special tokens."""
+    import tiktoken
 
-    The tokenizer's own splitting never joins text across a single space between two other
-    characters, so the words of a text encode one by one, each with the space before it. Texts
-    with other white space next to a space go to the tokenizer whole.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids)
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if not rest:
-            return self._encode([text])[0] if text else b""
-        words = set(rest)
-        if "" in words or not first or first[-1].isspace() or any(w[0].isspace() or w[-1].isspace() for w in words):
-            return self._encode([text])[0]
-        known = self.words
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(words)
-        known.update(zip(new, self._encode([" " + w for w in new])))
-        return self._encode([first])[0] + b"".join(map(known.__getitem__, rest))
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-_ENCODERS: dict[str, Encoder] = {}
+_ENCODINGS: dict = {}
 
 
 class OpenSequences:
@@ -105,7 +82,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, id: str = "doc_id", tex
     sequences open, so nothing is shuffled. Returns one row per piece: ``id``, ``piece`` (from 0),
     ``start`` (the document's tokens before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset``. A null or empty text is a document of ``end_id`` alone.
-    ``tokenizer`` is the path of a tokenizers file that every worker can read.
+    ``tokenizer`` is the path of a file of token ranks that every worker can read.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -115,17 +92,18 @@ def pack_documents(documents: DataFrame, tokenizer: str, id: str = "doc_id", tex
     arrow = to_arrow_schema(PIECE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, Encoder(tokenizer))
+        encoding = _ENCODINGS.get(tokenizer) or _ENCODINGS.setdefault(tokenizer, load_encoding(tokenizer))
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 33)
         for batch in batches:
             taken, rows = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = encode(value.as_py()) + end_id.to_bytes(4, "little")
-                total = len(ids) // 4
+                ids = array.array("I", encoding.encode_ordinary(value.as_py()))
+                ids.append(end_id)
+                total = len(ids)
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     taken.append(i)
-                    rows.append((piece, a, b - a, ids[4 * a:4 * b], *sequences.place(b - a)))
+                    rows.append((piece, a, b - a, ids[a:b].tobytes(), *sequences.place(b - a)))
             made = list(zip(*rows)) if rows else [[] for _ in arrow]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(taken, pa.int32())), *(pa.array(list(v), f.type) for v, f in zip(made, arrow))],
@@ -136,5 +114,5 @@ def pack_documents(documents: DataFrame, tokenizer: str, id: str = "doc_id", tex
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document in ``folder`` lies, with a checksum of its ids."""
-    packed = pack_documents(read_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = pack_documents(read_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
