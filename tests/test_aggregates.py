@@ -89,3 +89,12 @@ def test_code_flags_exact_text(spark):
                                "s int, c string")
     got = {r["s"]: (r["A"], r["B"]) for r in AG.code_flags(df, "s", "c", {"A": ["5851"], "B": ["27800"]}).collect()}
     assert got == {1: (1, 0), 3: (0, 1)}
+
+
+def test_histogram_bins_hold_values_from_their_lower_edge_on(spark):
+    rows = [("x", float(v), 0) for v in range(60, 127)]
+    out = PR.histogram_by_label(spark.createDataFrame(rows, "feature string, value double, label int"), "label", 22).collect()
+    assert sum(r.n for r in out) == 67
+    for r in out:
+        inside = [v for _, v, _ in rows if r.bin_lo <= v and (v < r.bin_hi or r.bin == 22)]
+        assert r.n == len(inside)

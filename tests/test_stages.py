@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from timelines.plans.clinical import ClinicalJobs
 from timelines.sources.stages import StageStore, export_csv
 
 
@@ -43,3 +45,23 @@ def test_export_csv_round_trip_and_replacement(spark):
     assert "2.00000" in text and "-1.12346" in text
     export_csv(df, out, decimals=5)
     assert any(name.startswith("cohort.prev-") for name in os.listdir(os.path.dirname(out)))
+
+
+def test_parallel_callers_build_a_stage_once(spark, tmp_path):
+    store, built = StageStore(spark, str(tmp_path)), []
+
+    def build():
+        built.append(1)
+        return spark.range(5)
+
+    with ThreadPoolExecutor(6) as pool:
+        counts = list(pool.map(lambda _: store.materialize("five", build).count(), range(6)))
+    assert counts == [5] * 6 and len(built) == 1
+
+
+def test_changed_files_are_seen_in_the_same_session(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "t.parquet"))
+    before = ClinicalJobs.of(spark, str(tmp_path))
+    assert ClinicalJobs.of(spark, str(tmp_path)) is before
+    spark.range(9).write.mode("overwrite").parquet(str(tmp_path / "t.parquet"))
+    assert ClinicalJobs.of(spark, str(tmp_path)) is not before

@@ -131,8 +131,12 @@ def histogram_by_label(long_df: DataFrame, label: str, bins: int, trim_sigma: fl
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     j = x.join(F.broadcast(rng), feature)
     raw_bin = F.floor((F.col(value) - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(bins))
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.greatest(raw_bin.cast("int") + 1, F.lit(1)), F.lit(bins)))
+    near = F.least(F.greatest(raw_bin.cast("int") + 1, F.lit(1)), F.lit(bins))
+    # Rounding can put a value on an edge one bin off; the returned edges decide.
+    b = (F.when(F.col("hi") == F.col("lo"), F.lit(1))
+         .when((near > 1) & (F.col(value) < F.col("lo") + (near - 1) * width), near - 1)
+         .when((near < bins) & (F.col(value) >= F.col("lo") + near * width), near + 1)
+         .otherwise(near))
     binned = j.select(feature, b.alias("bin"), label,
                       (F.col("lo") + (b - 1) * width).alias("bin_lo"),
                       F.when(F.col("hi") == F.col("lo"), F.col("hi"))

@@ -15,6 +15,7 @@ adaptive execution turns into broadcasts when they are small.
 from __future__ import annotations
 
 import logging
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ from timelines.operators.dictionary import (
     canonicalize, checked_broadcast, feature_names, resolve_dictionary)
 from timelines.plans import presets as P
 from timelines.session import apply_required_conf, stage_root
-from timelines.sources.stages import StageStore
+from timelines.sources.stages import StageStore, _Fs
 from timelines.sources.tables import read_table, table_path
 
 log = logging.getLogger("timelines.clinical")
@@ -46,19 +47,23 @@ def log_counts(stage: str, df: DataFrame, key: str) -> None:
 
 
 _JOBS: dict = {}
+_JOBS_LOCK = threading.Lock()
 
 
 def jobs_for(cls, spark: SparkSession, data_dir: str):
     """One jobs object per application, source folder and stage namespace.
 
     Queries of one application share the stages (and the small driver-side
-    facts such as the feature list) instead of rebuilding them.
+    facts such as the feature list) instead of rebuilding them. Changed files
+    in the folder give a new object.
     """
     key = (cls.__name__, spark.sparkContext.applicationId, data_dir,
-           spark.conf.get("spark.timelines.stageNamespace", "default"))
-    if key not in _JOBS:
-        _JOBS[key] = cls(spark, data_dir)
-    return _JOBS[key]
+           spark.conf.get("spark.timelines.stageNamespace", "default"),
+           str(_Fs(spark).folder_signature(data_dir)))
+    with _JOBS_LOCK:
+        if key not in _JOBS:
+            _JOBS[key] = cls(spark, data_dir)
+        return _JOBS[key]
 
 
 class ClinicalJobs:

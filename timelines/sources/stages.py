@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -67,6 +68,19 @@ class _Fs:
                 int(status.getModificationTime())]
 
 
+    def folder_signature(self, p: str) -> list:
+        """Name, size and modification time of everything directly in a folder."""
+        fs = self._fs(p)
+        if not fs.exists(self._path(p)):
+            return [p, None]
+        return sorted([s.getPath().getName(), *self.signature(s.getPath().toString())[1:]]
+                      for s in fs.listStatus(self._path(p)))
+
+
+#: One lock per stage, so that parallel callers build it once.
+_LOCKS: dict[str, threading.RLock] = {}
+
+
 def _fingerprint(name: str, params: dict, input_sigs: list) -> str:
     blob = json.dumps({"stage": name, "params": params, "inputs": input_sigs},
                       sort_keys=True, default=str)
@@ -97,17 +111,20 @@ class StageStore:
         if self.root is None:
             return build()
         path = self.stage_path(name, params or {}, inputs or [])
-        if self._fs.exists(f"{path}/_SUCCESS"):
-            log.info("stage %s: reusing %s", name, path)
+        with _LOCKS.setdefault(path, threading.RLock()):
+            if self._fs.exists(f"{path}/_SUCCESS"):
+                log.info("stage %s: reusing %s", name, path)
+                return self.spark.read.parquet(path)
+            tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+            build().write.mode("errorifexists").parquet(tmp)
+            # Another application may have built the stage meanwhile; then its table serves.
+            if not self._fs.exists(f"{path}/_SUCCESS"):
+                if self._fs.exists(path):
+                    self._fs.rename(path, f"{path}.aside-{uuid.uuid4().hex}")
+                if not self._fs.rename(tmp, path) and not self._fs.exists(f"{path}/_SUCCESS"):
+                    raise OSError(f"stage {name}: could not move {tmp} to {path}")
+            log.info("stage %s: wrote %s", name, path)
             return self.spark.read.parquet(path)
-        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-        build().write.mode("errorifexists").parquet(tmp)
-        if not self._fs.exists(f"{path}/_SUCCESS"):
-            if self._fs.exists(path):
-                self._fs.rename(path, f"{path}.aside-{uuid.uuid4().hex}")
-            self._fs.rename(tmp, path)
-        log.info("stage %s: wrote %s", name, path)
-        return self.spark.read.parquet(path)
 
 
 def _format_floats(df: DataFrame, decimals: int) -> DataFrame:

@@ -95,7 +95,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     return df.limit(limit) if limit is not None else df
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000
                 ) -> DataFrame:
     """A table as a file stream with its declared schema.
 
