@@ -23,7 +23,7 @@ def labelled(spark):
             for _ in range(3):
                 words.insert(draw.randrange(len(words)), draw.choice(["blorgface", "snurkhead", "snurkling"]))
         if not good:
-            words = [w.upper() + "!!" for w in words[:4] * 12]
+            words = [w.upper() + "!!" for w in words * 3]
         rows.append((i, " ".join(words), f"s{i % 3}", good, toxic))
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int, toxic int").persist()
     return table.select("doc_id", "text", "source"), table.select("doc_id", "quality", "toxic")
