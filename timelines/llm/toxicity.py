@@ -31,7 +31,7 @@ YOU = frozenset(("you your yours yourself ur u du dich dir dein deine ihr euch t
                  "tú tu ti usted ustedes vosotros").split())
 #: Characters that stand in for letters, and those letters.
 _LOOKALIKES = str.maketrans("013457@$!|", "oieastasii")
-_HIDDEN = re.compile(r"[^\W\d_]+(?:[0-9@$!|*]+|[.*_-](?=[^\W\d_](?:[.*_-]|\b)))[^\W\d_]")
+_HIDDEN = re.compile(r"[^\W\d_](?:[0-9@$!|*]+|[.*_-](?=[^\W\d_](?:[.*_-]|\b)))[^\W\d_]")
 
 FEATURES = ["length", "density", "variety", "strongest", "weight", "near_you", "hidden", "hidden_density",
             "capitals", "punctuation", "exclamation", "digits"]
