@@ -34,7 +34,7 @@ JOBS = {
 }
 for name in ORACLE_SQL:
     if name not in JOBS:
-        JOBS[name] = next(getattr(m, name) for m in (registry, risk) if hasattr(m, name))
+        JOBS[name] = next(getattr(m, name) for m in (clinical, profiling, registry, risk) if hasattr(m, name))
 
 
 def _text(v) -> str | None:

@@ -360,6 +360,35 @@ def cohort_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return AG.stage_counts(steps, "stay_id", entities_name="n_stays")
 
 
+def next_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table for next-day prediction, written as a stage.
+
+    Every complete stay-day before the date of death or discharge, with 0/1 labels for what
+    falls on the next calendar day: death, discharge alive, the stay's first intubation or ECMO.
+    """
+    jobs = ClinicalJobs.of(spark, data_dir)
+
+    def build() -> DataFrame:
+        days = dict(jobs.cohort_steps)["complete"]
+        ends = jobs.table("admissions", ["stay_id", "death_time", "disch_time"])
+        starts = jobs.first_procedures.select("stay_id", "intubation_DAYSTO", "ecmo_DAYSTO")
+        rows = PF.attach_optional(PF.attach(days, ends, "stay_id"), starts, "stay_id")
+        rows = rows.filter(F.col("chart_date") < F.to_date(F.coalesce("death_time", "disch_time")))
+        tomorrow = F.date_add("chart_date", 1)
+
+        def flag(happens):
+            return F.coalesce(happens, F.lit(False)).cast("int")
+
+        return rows.select(
+            "stay_id", "chart_date", *P.COHORT_MODEL_FEATURES,
+            flag(F.to_date("death_time") == tomorrow).alias("died_next_day"),
+            flag(F.col("death_time").isNull() & (F.to_date("disch_time") == tomorrow)).alias("discharged_next_day"),
+            flag(F.col("intubation_DAYSTO") == F.col("Day") + 1).alias("intubation_next_day"),
+            flag(F.col("ecmo_DAYSTO") == F.col("Day") + 1).alias("ecmo_next_day"))
+
+    return jobs.store.materialize("next_day_events", build, {"v": 1}, jobs.all_inputs)
+
+
 def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI, oxygenation ratio and respiratory compliance per stay-day.
 

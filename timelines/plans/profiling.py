@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from timelines.operators import aggregates as AG
 from timelines.operators import profile as PR
-from timelines.operators.dictionary import label_items
+from timelines.operators.dictionary import checked_broadcast, label_items
 from timelines.operators.evaluation import roc_auc
 from timelines.operators.sequences import fixed_window, flatten_window, index_steps
 from timelines.operators.evaluation import entities
@@ -196,3 +196,28 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "auc", F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"))
 
+
+def stay_length_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean length of stay per outcome, in days and in recorded steps; every stay counts once."""
+    stays = ClinicalJobs.of(spark, data_dir).cohort.groupBy("stay_id", "DEATH").agg(
+        F.max("DAYS_TO_DISCH").alias("days"), F.count(F.lit(1)).alias("steps"))
+    return stays.groupBy("DEATH").agg(F.count(F.lit(1)).alias("n_stays"), F.avg("days").alias("mean_days"),
+                                      F.avg("steps").alias("mean_steps"))
+
+
+def pooled_item_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source item's median beside that of the other items pooled under its feature name.
+
+    A ratio far from 1 hints at differing units. Rows are first counted per distinct value, so the
+    medians are taken over counts, and only those counts meet the feature's other items.
+    """
+    jobs = ClinicalJobs.of(spark, data_dir)
+    named = jobs.valid_events.join(checked_broadcast(jobs.chart_items), "item_id")
+    counts = named.groupBy(F.col("name").alias("feature"), "item_id", "value_num").agg(F.count(F.lit(1)).alias("n"))
+    middle = F.expr("percentile(value_num, 0.5D, n)")
+    own = counts.groupBy("feature", "item_id").agg(F.sum("n").alias("n_values"), middle.alias("median"))
+    others = (own.select("feature", F.col("item_id").alias("item")).join(counts, "feature")
+              .filter(F.col("item") != F.col("item_id")).groupBy("feature", F.col("item").alias("item_id"))
+              .agg(middle.alias("others_median")))
+    return (own.join(others, ["feature", "item_id"], "left")
+            .withColumn("ratio", F.try_divide("median", "others_median")))
