@@ -47,7 +47,8 @@ def log_counts(stage: str, df: DataFrame, key: str) -> None:
 
 
 _JOBS: dict = {}
-_JOBS_LOCK = threading.Lock()
+# Re-entrant: the model jobs look up the clinical and registry jobs while they are being made.
+_JOBS_LOCK = threading.RLock()
 
 
 def jobs_for(cls, spark: SparkSession, data_dir: str):
