@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from math import comb
 
 from timelines.llm import near_duplicates as nd
 from timelines.llm.words import shingles
@@ -39,11 +38,23 @@ def test_classes_equal_brute_force(spark):
     assert found[texts.index("tiny")].n_links == 1 and found[texts.index("")].n_copies == 3
 
 
-def test_pruning_keeps_similar_pairs():
-    # The posterior after m of n matches is that of at most m successes in n + 1 trials.
-    assert nd.least_matches(12, 0.8, 1e-4) == next(
-        m for m in range(13) if sum(comb(13, j) * 0.8 ** j * 0.2 ** (13 - j) for j in range(m + 1)) >= 1e-4)
-    assert nd.least_matches(120, 0.8, 1e-4) < 0.8 * 120
+def test_every_link_counts_in_families_of_differing_variants(spark, monkeypatch):
+    monkeypatch.setattr(nd, "PART_GRAMS", 1500)
+    draw = random.Random(5)
+    texts = []
+    for size in (3, 8, 70):
+        base = [f"w{draw.randrange(5000)}" for _ in range(150)]
+        for _ in range(size):
+            copy = list(base)
+            for _ in range(draw.randint(1, 3)):
+                copy[draw.randrange(len(copy))] = f"w{draw.randrange(5000)}"
+            texts.append(" ".join(copy))
+    grams = [frozenset(shingles(t.encode()).tolist()) for t in texts]
+    wanted = [sum(len(a & b) >= 0.8 * len(a | b) for b in grams) - 1 for a in grams]
+    # The first row stands twice; that adds no link.
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in nd.similar_documents(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == wanted
 
 
 def test_components_of_long_chains_and_stars(spark):

@@ -1,18 +1,17 @@
 """Similarity join of documents on word n-grams, and the classes of near copies that follow.
 
-Each distinct text gets a MinHash signature. Texts that share a band of it are candidates, but
-instead of all pairs in a band's bucket only those with the bucket's most central member are formed:
-the text whose bands are shared most, as a passage's original shares more with each of its copies
-than they do with each other. A pair's signatures are then compared piece by piece. After each piece
-the pair is dropped if, given the matches so far, the probability that its similarity reaches the
-threshold is below a tolerance. What remains is verified on the whole texts.
+Each distinct text gets a MinHash signature, and texts that share a band of it are compared. As near
+copies share many bands, the buckets of all bands are gathered under their most central member, the
+text whose bands are shared most; so a family of copies meets in a few groups instead of one per band.
+Groups are cut into parts of bounded size, and every two parts meet in a task that compares the whole
+texts, each pair in the first group that it shares. Tasks return how many links each text has and
+those links that join classes, never all pairs.
 """
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,8 @@ from timelines.llm.words import mixed, shingles
 
 BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
-#: Signature values compared before each decision.
-PIECE = 12
-#: Members of a centre that one task verifies.
-MEMBERS = 400
+#: Distinct n-grams in one part of a group, about.
+PART_GRAMS = 50_000
 
 _SEEDS = mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 _FACTORS, _OFFSETS = _SEEDS[:HASHES] | np.uint64(1), _SEEDS[HASHES:]
@@ -43,34 +40,9 @@ def min_hashes(grams: np.ndarray) -> np.ndarray:
     return mixed(out)
 
 
-@functools.cache
-def least_matches(compared: int, threshold: float, tolerance: float) -> int:
-    """Fewest matches among ``compared`` values with which a pair stays a candidate.
-
-    With an even prior, the probability of a similarity of at least ``threshold`` after m matches
-    is that of at most m successes in compared + 1 trials of that chance.
-    """
-    chance = 0.0
-    for m in range(compared + 1):
-        chance += math.comb(compared + 1, m) * threshold ** m * (1 - threshold) ** (compared + 1 - m)
-        if chance >= tolerance:
-            return m
-    return compared + 1
-
-
-def surviving(left: np.ndarray, right: np.ndarray, threshold: float, tolerance: float) -> np.ndarray:
-    """Rows of two signature matrices that no piece of the comparison rules out."""
-    alive, matches = np.arange(len(left)), np.zeros(len(left), int)
-    for at in range(0, HASHES, PIECE):
-        matches += (left[alive, at:at + PIECE] == right[alive, at:at + PIECE]).sum(axis=1)
-        keep = matches >= least_matches(at + PIECE, threshold, tolerance)
-        alive, matches = alive[keep], matches[keep]
-    return alive
-
-
 def _sketches(documents: DataFrame, id: str, text: str, n: int) -> DataFrame:
-    """One row per distinct text with n-grams: its key, an owner row's id, signature and bands."""
-    fields = T.StructType([T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+    """One row per distinct text with n-grams: its key, an owner row's id, number of n-grams and bands."""
+    fields = T.StructType([T.StructField("grams", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def sketch(value: bytes) -> list[tuple]:
         grams = shingles(value, n)
@@ -80,74 +52,96 @@ def _sketches(documents: DataFrame, id: str, text: str, n: int) -> DataFrame:
         bands = np.arange(BANDS, dtype=np.uint64)
         for row in hashes.reshape(BANDS, BAND_ROWS).T:
             bands = mixed(bands * _FACTORS[0] + row)
-        return [(hashes.astype(np.uint16).tobytes(), bands.view(np.int64).tolist())]
+        return [(len(grams), bands.view(np.int64).tolist())]
 
     rows = documents.select(F.xxhash64(text).alias("key"), F.col(id).alias("owner"), F.col(text).alias("__whole"))
     one = rows.groupBy("key").agg(F.min("owner").alias("one"))
     made = per_text(rows, ["key", "owner"], fields, lambda: sketch, "__whole")
     return written(made.join(one.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & F.col("owner").eqNullSafe(F.col("one")))
-                   .select("key", "owner", "signature", "bands").dropDuplicates(["key"]))
+                   .select("key", "owner", "grams", "bands").dropDuplicates(["key"]))
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs of each text (``member``) with the most central text (``centre``) of each of its buckets."""
+def _groups(sketches: DataFrame) -> DataFrame:
+    """Texts (``key``) to compare with each other, by the most central text (``centre``) of their buckets."""
     bands = sketches.select("key", F.explode("bands").alias("band"))
     sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = written(bands.join(sizes, "band"))
     central = shared.groupBy("key").agg(F.sum("size").alias("weight"))
     centres = (shared.join(central, "key").groupBy("band")
                .agg(F.max(F.struct("weight", "key")).alias("top")).select("band", F.col("top.key").alias("centre")))
-    return shared.join(centres, "band").where("key <> centre").select("centre", F.col("key").alias("member")).distinct()
+    return shared.join(centres, "band").select("centre", "key").distinct()
 
 
-def _pruned(pairs: DataFrame, sketches: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    left = sketches.select(F.col("key").alias("centre"), F.col("signature").alias("of_centre"))
-    right = sketches.select(F.col("key").alias("member"), F.col("signature").alias("of_member"))
+def links_between(keys: list[int], grams: list[np.ndarray], earlier: list[list[int]], left: np.ndarray, right: np.ndarray,
+                  threshold: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Number of links of each text, and enough of the links to join all texts that links join.
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signatures = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, HASHES) for i in (2, 3)]
-            alive = pa.array(surviving(*signatures, threshold, tolerance))
-            yield pa.RecordBatch.from_arrays([batch.column(i).take(alive) for i in (0, 1)], names=["centre", "member"])
-
-    return (pairs.join(left, "centre").join(right, "member").select("centre", "member", "of_centre", "of_member")
-            .mapInArrow(prune, "centre long, member long"))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
-    """Pairs whose n-gram sets have a Jaccard similarity of at least ``threshold``.
-
-    Members are dealt out with a copy of their centre's text, a bounded number to each copy; each
-    task reads a centre first and then its members one by one.
+    Texts of ``left`` are compared with those of ``right``; if both are the same, each pair once. Pairs
+    that have a group in common in ``earlier`` don't count.
+    """
+    counts, joins, root = np.zeros(len(keys), np.int64), [], np.arange(len(keys))
+    sizes = np.array([len(g) for g in grams])
+    held, owners = np.concatenate([grams[i] for i in right]), np.repeat(right, sizes[right])
+    order = np.argsort(held, kind="stable")
+    held, owners = held[order], owners[order]
+    met: dict[int, list[int]] = {}
+    for i in right.tolist():
+        for group in earlier[i]:
+            met.setdefault(group, []).append(i)
+    once = left is right
+    for i in left.tolist():
+        first, last = np.searchsorted(held, grams[i]), np.searchsorted(held, grams[i], "right")
+        found = last - first
+        places = np.arange(found.sum()) + np.repeat(first - np.cumsum(found) + found, found)
+        both = np.bincount(owners[places], minlength=len(keys))
+        linked = (both > 0) & (both / (sizes + sizes[i] - both) >= threshold)
+        if once:
+            linked[:i + 1] = False
+        for group in earlier[i]:
+            linked[met.get(group, [])] = False
+        others = np.flatnonzero(linked)
+        counts[i] += len(others)
+        counts[others] += 1
+        roots, at = np.unique(root[others], return_index=True)
+        new = roots != root[i]
+        if new.any():
+            joins += [(keys[i], keys[j]) for j in others[at[new]]]
+            root[np.isin(root, roots[new])] = root[i]
+    return counts, joins
+
+
+def _links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Links by a Jaccard similarity of n-gram sets of at least ``threshold``, within each group.
+
+    Rows with ``b`` are links that join texts ``a`` and ``b``; the others add ``n_links`` to text ``a``.
     """
-    parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
-    members = (pairs.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")))
-               .join(texts.withColumnRenamed("key", "member"), "member").select("centre", "part", "member", "text"))
-    centres = (parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .join(texts.withColumnRenamed("key", "centre"), "centre")
-               .select("centre", "part", F.lit(None).cast("long").alias("member"), "text"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = np.zeros(0, np.uint64)
-        for batch in batches:
-            found = []
-            for centre, member, value in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
-                own = shingles(value.as_py(), n)
-                if member is None:
-                    grams = own
-                    continue
-                both = len(np.intersect1d(grams, own, assume_unique=True))
-                similarity = both / (len(grams) + len(own) - both)
-                if similarity >= threshold:
-                    found.append((centre, member, similarity))
-            columns = list(zip(*found)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                              pa.array(columns[2], pa.float64())], names=["centre", "member", "similarity"])
-
-    pairs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
-    return (members.unionByName(centres).repartition("centre", "part")
-            .sortWithinPartitions("centre", "part", F.col("member").asc_nulls_first())
-            .mapInArrow(verify, "centre long, member long, similarity double"))
+    sized = groups.join(sketches.select("key", "grams"), "key")
+    parts = sized.groupBy("centre").agg(F.ceil(F.sum("grams") / PART_GRAMS).alias("parts"))
+    own = groups.groupBy("key").agg(F.collect_set("centre").alias("centres"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    rows = (groups.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts"))).withColumn("other", other)
+            .join(own, "key").join(texts, "key")
+            .select("centre", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "key",
+                    F.filter("centres", lambda c: c < F.col("centre")).alias("earlier"), "text"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(6)), batch.column(6)))
+        for (_, low, high), members in groupby(rows, lambda row: row[:3]):
+            part, keys, earlier, grams = zip(*((p, key, met, shingles(value.as_py(), n)) for _, _, _, p, key, met, value in members))
+            left = np.flatnonzero(np.array(part) == low)
+            right = left if low == high else np.flatnonzero(np.array(part) == high)
+            if not len(left) or not len(right):
+                continue
+            counts, joins = links_between(keys, grams, earlier, left, right, threshold)
+            linked = np.flatnonzero(counts)
+            a, b = zip(*joins) if joins else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*(keys[i] for i in linked), *a], pa.int64()), pa.array([*[None] * len(linked), *b], pa.int64()),
+                 pa.array([*counts[linked].tolist(), *[0] * len(a)], pa.int64())], names=["a", "b", "n_links"])
+
+    groups.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    return (rows.repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
+            .mapInArrow(compare, "a long, b long, n_links long"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -175,8 +169,7 @@ def connected(links: DataFrame) -> DataFrame:
     return roots if roots is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8,
-                      tolerance: float = 1e-4) -> DataFrame:
+def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Classes of documents joined by a Jaccard similarity of at least ``threshold`` on runs of ``n`` words.
 
     Returns one row per input row: ``id``, ``text_key`` (a 64-bit hash of the text), ``class_id`` (the
@@ -186,15 +179,14 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     """
     documents = documents.select(id, F.coalesce(F.col(text), F.lit("")).alias(text))
     sketches = _sketches(documents, id, text, n)
-    pairs = written(_pruned(_candidates(sketches), sketches, threshold, tolerance))
-    needed = pairs.select(F.explode(F.array("centre", "member")).alias("key")).distinct().join(sketches.select("key", "owner"), "key")
+    groups = written(_groups(sketches))
+    needed = groups.select("key").distinct().join(sketches.select("key", "owner"), "key")
     texts = (documents.select(F.xxhash64(text).alias("key"), F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
              .join(needed.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & F.col("id").eqNullSafe(F.col("owner")))
-             .select("key", "text"))
-    links = written(_verified(pairs, texts, n, threshold))
-    ends = links.select(F.explode(F.array("centre", "member")).alias("end"), F.array_sort(F.array("centre", "member")).alias("link"))
-    counts = ends.distinct().groupBy("end").agg(F.count("*").alias("n_links"))
-    roots = connected(links.select(F.col("centre").alias("a"), F.col("member").alias("b")))
+             .select("key", "text").dropDuplicates(["key"]))
+    links = written(_links(groups, sketches, texts, n, threshold))
+    counts = links.where("b is null").groupBy(F.col("a").alias("end")).agg(F.sum("n_links").alias("n_links"))
+    roots = connected(links.where("b is not null"))
 
     keys = (documents.groupBy(F.xxhash64(text).alias("text_key")).agg(F.min(id).alias("first"), F.count("*").alias("n_copies"))
             .join(roots, F.col("text_key") == F.col("node"), "left").join(counts, F.col("text_key") == F.col("end"), "left")
