@@ -71,3 +71,10 @@ def test_odd_rows(spark, odd_documents):
     assert len({r.class_id for r in found if r.text_key == found[0].text_key}) == 1
     assert nd.similar_documents(odd_documents.limit(0)).count() == 0
     assert nd.one_of_each(odd_documents).columns == odd_documents.columns
+
+
+def test_different_texts_with_null_or_repeated_ids_all_stay(spark):
+    texts = [f"{word} stands alone in this text of nine words" for word in ("one", "two", "three", "four", "five")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4].upper()), (7, texts[2])]
+    kept = nd.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)

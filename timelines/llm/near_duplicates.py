@@ -172,8 +172,8 @@ def connected(links: DataFrame) -> DataFrame:
 def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Classes of documents joined by a Jaccard similarity of at least ``threshold`` on runs of ``n`` words.
 
-    Returns one row per input row: ``id``, ``text_key`` (a 64-bit hash of the text), ``class_id`` (the
-    smallest id of its class), ``n_links`` (verified links of its text to other texts) and ``n_copies``
+    Returns one row per input row: ``id``, ``text_key`` (a 64-bit hash of the text), ``class_key`` (a
+    text key that stands for its class), ``class_id`` (the smallest id in the class), ``n_links`` (verified links of its text to other texts) and ``n_copies``
     (rows with its text). Case and punctuation don't count. Equal texts are always in one class, also
     empty ones, which link to nothing else; null counts as empty.
     """
@@ -194,20 +194,22 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     keys = written(keys)
     classes = keys.groupBy("root").agg(F.min("first").alias("class_id"))
     return (documents.select(id, F.xxhash64(text).alias("text_key"))
-            .join(keys.join(classes, "root").drop("first", "root"), "text_key")
-            .select(id, "text_key", "class_id", "n_links", "n_copies"))
+            .join(keys.join(classes, "root").drop("first").withColumnRenamed("root", "class_key"), "text_key")
+            .select(id, "text_key", "class_key", "class_id", "n_links", "n_copies"))
 
 
 def one_of_each(documents: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The rows of ``documents`` without near copies: of each class the one row with the smallest id stays.
 
-    Of repeated rows with that id, one stays.
+    Ids may be null or repeat: a row without an id stays only if its class has no other, and of rows
+    equal in id and text one stays.
     """
     classes = similar_documents(documents, id, text, **settings)
-    kept = (classes.where(F.col(id).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("text_key")))
+    first = F.min(F.struct(F.col(id).isNull().alias("without"), F.col(id).alias("id"), F.col("text_key").alias("key"))).alias("first")
+    kept = classes.groupBy("class_key").agg(first).select(F.col("first.id").alias("__id"), F.col("first.key").alias("__first"))
     key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     return (documents.withColumn("__key", key)
-            .join(kept, (F.col("__key") == F.col("text_key")) & F.col(id).eqNullSafe(F.col("class_id")), "left_semi")
+            .join(kept, (F.col("__key") == F.col("__first")) & F.col(id).eqNullSafe(F.col("__id")), "left_semi")
             .dropDuplicates(["__key", id]).select(*documents.columns))
 
 
