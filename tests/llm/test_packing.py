@@ -17,7 +17,9 @@ def test_pieces_rebuild_every_document_without_gaps(spark, odd_documents, path):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
-    texts = ["one two, three.\nfour it's five 12 34", " leading", "trailing ", "tab \t x", "é   wide"]
+    # Made-up texts, some with the end mark written out.
+    texts = ["one two, three.\nfour it's five 12 34", " leading", "trailing ", "tab \t x", "é   wide",
+             "an end mark <|endoftext|> in the text<|endoftext|>", "<|endoftext|", "<|endoftext|><|endoftext|> \n x"]
     docs = spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string").unionByName(
         odd_documents.selectExpr("cast(monotonically_increasing_id() % 1000 + 1000 * spark_partition_id() + 500 as long) as doc_id", "text"))
     docs = docs.persist()

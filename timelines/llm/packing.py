@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import array
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -27,12 +28,20 @@ PIECE = T.StructType([
 
 
 def load_encoding(path: str):
-    """The byte-level encoding whose token ranks stand in the file at ``path``, without special tokens."""
+    """The byte-level encoding whose token ranks stand in the file at ``path``.
+
+    Tokens that are matched whole in a text, such as an end mark, are read from the tokenizer file of the
+    same name with the ending ``.json``, if there is one.
+    """
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    described, whole = f"{os.path.splitext(path)[0]}.json", {}
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            whole = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=whole)
 
 
 _ENCODINGS: dict = {}
@@ -82,7 +91,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, id: str = "doc_id", tex
     sequences open, so nothing is shuffled. Returns one row per piece: ``id``, ``piece`` (from 0),
     ``start`` (the document's tokens before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset``. A null or empty text is a document of ``end_id`` alone.
-    ``tokenizer`` is the path of a file of token ranks that every worker can read.
+    ``tokenizer`` is the path of a file of token ranks that every worker can read, as ``load_encoding`` takes it.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -97,7 +106,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, id: str = "doc_id", tex
         for batch in batches:
             taken, rows = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = array.array("I", encoding.encode_ordinary(value.as_py()))
+                ids = array.array("I", encoding.encode(value.as_py(), allowed_special="all"))
                 ids.append(end_id)
                 total = len(ids)
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
