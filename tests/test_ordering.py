@@ -10,12 +10,20 @@ from timelines.operators import ordering as OR
 from timelines.operators.evaluation import roc_auc, split_by_entity
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_global_row_number_matches_sorted_order(spark, monkeypatch, small):
-    if not small:
-        # Force the bucketed path on a small table.
-        monkeypatch.setattr(OR, "SINGLE_TASK_ROWS", 10)
-        monkeypatch.setattr(OR, "ROWS_PER_BUCKET", 50)
+@pytest.mark.parametrize("ranges", [None, 1, 13])
+def test_running_totals_match_sorted_order(spark, ranges):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, "a", "b"]), rng.choice([None, 1, 2]), i, rng.randint(0, 9)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, a int, b int, v int").repartition(5)
+    got = {r["b"]: r["total"] for r in
+           OR.running_total(df, ["a", "b"], {"total": "v"}, ["g"], exclusive=True, ranges=ranges).collect()}
+    want, sums = {}, {}
+    for g, _, b, v in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2])):
+        want[b], sums[g] = sums.get(g, 0), sums.get(g, 0) + v
+    assert got == want
+
+
+def test_global_row_number_matches_sorted_order(spark):
     rng = random.Random(3)
     vals = [(rng.randint(0, 40), i) for i in range(500)]
     df = spark.createDataFrame(vals, "a int, b int").repartition(7)
@@ -30,11 +38,7 @@ def test_split_is_positional_and_whole(spark):
     assert sorted(k for k, v in got.items() if v == "test") == [1, 2]
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_roc_auc_exact_with_ties(spark, monkeypatch, small):
-    if not small:
-        monkeypatch.setattr(OR, "SINGLE_TASK_ROWS", 2)
-        monkeypatch.setattr(OR, "ROWS_PER_BUCKET", 2)
+def test_roc_auc_exact_with_ties(spark):
     df = spark.createDataFrame([(0, 0.1, 0), (0, 0.5, 0), (1, 0.5, 0), (1, 0.8, 1), (1, 0.3, 0)],
                                "label int, score double, cls int")
     assert roc_auc(df, "label", "score").first()["auc"] == pytest.approx(0.75)

@@ -2,82 +2,56 @@
 
 Positional operators (entity splits, ranks, ROC curves) need a running count
 or sum along one global order.  ``Window.orderBy`` without a partition moves
-every row into one task, so instead rows are cut into buckets that are
-contiguous ranges of the order (bounds come from a bounded sample), each bucket
-is windowed on its own, and bucket totals, a table of at most a few thousand
-rows, are turned into offsets and broadcast back.  Ties on a hot value are
-split across buckets because the bounds are taken on the whole order key.
+every row into one task.  Here Spark deals the rows into range partitions of the
+whole order key, so a hot value is split as well, and writes them once.  Each
+partition is summed on its own, and the partitions' totals, one row for each,
+give the offsets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timelines.functions.scalars import col_of
+from timelines.sources.stages import scratch_table
 
-# Below this many rows one task handles the whole order comfortably.
-SINGLE_TASK_ROWS = 2_000_000
-# Target rows per bucket when the input is larger.
-ROWS_PER_BUCKET = 1_000_000
-# Sampled keys per bucket bound; the sample is at most this times the buckets.
-SAMPLE_PER_BUCKET = 20
-MAX_BUCKETS = 4096
-
-_BUCKET = "__bucket"
-
-
-def _bucketed(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    n = df.count()
-    if n <= SINGLE_TASK_ROWS:
-        return df.withColumn(_BUCKET, F.lit(0))
-    k = min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET))
-    fraction = min(1.0, SAMPLE_PER_BUCKET * k / n)
-    key = F.struct(*[col_of(c).alias(f"k{i}") for i, c in enumerate(order_by)])
-    sample = (df.select(key.alias("key")).sample(False, fraction, seed=17)
-              .orderBy("key").collect())
-    if len(sample) < 2:
-        return df.withColumn(_BUCKET, F.lit(0))
-    step = len(sample) / k
-    bounds = []
-    for i in range(1, k):
-        row = sample[min(len(sample) - 1, int(i * step))]["key"]
-        bounds.append(F.struct(*[F.lit(v).alias(f"k{j}") for j, v in enumerate(row)]))
-    arr = F.array(*bounds)
-    bucket = F.size(F.filter(arr, lambda b: b <= key))
-    return df.withColumn(_BUCKET, bucket)
+_RANGE = "__range"
 
 
 def running_total(df: DataFrame, order_by: Sequence[str], values: dict[str, str | Column],
-                  partition_by: Sequence[str] = (), exclusive: bool = False) -> DataFrame:
+                  partition_by: Sequence[str] = (), exclusive: bool = False,
+                  ranges: int | None = None) -> DataFrame:
     """Add running sums of ``values`` along ``order_by`` within ``partition_by``.
 
     ``values`` maps output names to the summed column.  The order must be unique
-    within a partition (aggregate ties first).  ``partition_by`` is meant for a
-    few groups (features, sources); per-entity sums are plain windows.
-    With ``exclusive`` the current row is left out of its own sum.
+    within a partition (aggregate ties first); nulls come first.  With ``exclusive`` the
+    current row is left out of its own sum.  Spark chooses the number of range
+    partitions unless ``ranges`` does.
     """
-    part = list(partition_by)
-    order = list(order_by)
-    tmp = {f"__v{i}": col_of(c) for i, c in enumerate(values.values())}
-    b = _bucketed(df.withColumns(tmp), part + order)
-    frame_end = -1 if exclusive else Window.currentRow
-    w = (Window.partitionBy(*part, _BUCKET).orderBy(*[col_of(c) for c in order])
-         .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = b.withColumns({f"__loc{i}": F.coalesce(F.sum(t).over(w), F.lit(0))
-                           for i, t in enumerate(tmp)})
-    totals = b.groupBy(*part, _BUCKET).agg(*[F.sum(t).alias(t) for t in tmp])
-    w_off = (Window.partitionBy(*part).orderBy(_BUCKET)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*part, _BUCKET, *[
-        F.coalesce(F.sum(t).over(w_off), F.lit(0)).alias(f"__off{i}") for i, t in enumerate(tmp)])
-    out = local.join(F.broadcast(offsets), part + [_BUCKET], "inner")
-    names = list(values)
-    return out.select(*df.columns, *[
-        (F.col(f"__loc{i}") + F.col(f"__off{i}")).alias(names[i]) for i in range(len(names))])
+    part, order = [col_of(c) for c in partition_by], [col_of(c) for c in order_by]
+    summed = {f"__v{i}": col_of(c) for i, c in enumerate(values.values())}
+    keys = [*part, *order]
+    dealt = df.withColumns(summed)
+    dealt = dealt.repartitionByRange(ranges, *keys) if ranges else dealt.repartitionByRange(*keys)
+    rows = scratch_table(dealt.withColumn(_RANGE, F.spark_partition_id()))
+    local = (Window.partitionBy(_RANGE, *part).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow))
+    names = [f"__p{i}" for i in range(len(part))]
+    offsets = (rows.groupBy(F.col(_RANGE).alias("__r"), *[p.alias(n) for p, n in zip(part, names)])
+               .agg(*[F.sum(v).alias(v) for v in summed]))
+    before = Window.partitionBy(*names).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = offsets.select("__r", *names, *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"__o{i}")
+                                              for i, v in enumerate(summed)])
+    same = F.col(_RANGE) == F.col("__r")
+    for p, n in zip(part, names):
+        same &= p.eqNullSafe(F.col(n))
+    return (rows.withColumns({f"__l{i}": F.coalesce(F.sum(v).over(local), F.lit(0)) for i, v in enumerate(summed)})
+            .join(offsets, same)
+            .select(*[col_of(c) for c in df.columns],
+                    *[(F.col(f"__l{i}") + F.col(f"__o{i}")).alias(n) for i, n in enumerate(values)]))
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[str], name: str = "position",

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import tempfile
 import threading
 import uuid
 from collections.abc import Callable
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timelines.session import stage_root
+
 log = logging.getLogger("timelines.stages")
 
 
@@ -127,6 +130,27 @@ class StageStore:
             return self.spark.read.parquet(path)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, to be used several times.
+
+    Its rows are computed once and then stay as they are, also when an executor is lost. The folder goes
+    when the application ends. A local session without a checkpoint folder gets a temporary one; on a
+    cluster that would be a folder of one machine, so there it is an error.
+    """
+    spark = df.sparkSession
+    root = stage_root(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="timelines-"))
+        root = spark.sparkContext.getCheckpointDir()
+    folder = f"{root.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def _format_floats(df: DataFrame, decimals: int) -> DataFrame:
     """Every floating column as text with exactly ``decimals`` places."""
     cols = []
