@@ -16,7 +16,8 @@ def test_to_number_accepts_only_trimmed_plain_decimals(spark):
              ("12.", 12.0), ("1e2", 100.0), ("\t3\n", 3.0), ("error", None), ("", None), (" ", None),
              ("NaN", None), ("nan", None), ("Infinity", None), ("-inf", None), ("1d", None),
              ("5f", None), ("0x1p3", None), ("1,200", None), ("98 bpm", None), ("<0.1", None),
-             ("９８", None), ("\u00a085", None), ("---", None), (None, None),
+             ("９８", None), ("\u00a085", 85.0), ("7\u2007", 7.0), ("\u3000\u20281.5\u0085", 1.5), ("8\u00a05", None),
+             ("\u200b85", None), ("---", None), (None, None),
              ("1e999", None)]
     df = spark.createDataFrame([(c,) for c, _ in cases], "v string")
     out = S.parse_values(df, "v", "n").collect()

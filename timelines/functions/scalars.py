@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 # An optionally signed ASCII decimal: digits with an optional point and
 # fraction, or a point and digits, then an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Surrounding white space: ASCII space, tab, line feed, carriage return,
-# vertical tab and form feed.
-_EDGE_SPACE = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+# Surrounding white space as Unicode defines it, no-break spaces included.
+_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 # The whole text: optional surrounding white space around a plain decimal,
 # captured as group 1.
-_SPACED_DECIMAL = (r"^[ \t\n\r\x0B\f]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-                   r"[ \t\n\r\x0B\f]*$")
+_SPACED_DECIMAL = (r"^\p{IsWhite_Space}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+                   r"\p{IsWhite_Space}*$")
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _MICROS_PER_DAY = 86_400_000_000
@@ -41,7 +40,7 @@ def safe_name(name: str) -> str:
 
 
 def trimmed(c: str | Column) -> Column:
-    """Text with surrounding ASCII white space removed."""
+    """Text with surrounding white space removed."""
     return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
 
 

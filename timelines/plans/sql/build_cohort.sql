@@ -5,9 +5,9 @@ WITH names AS (
 e AS (SELECT DISTINCT * FROM chart_events),
 clean AS (
   SELECT e.row_id, e.stay_id, n.feature, e.chart_time, CAST(e.chart_time AS DATE) AS chart_date,
-         CASE WHEN regexp_full_match(regexp_replace(e.value, '^[ \t\n\r\v\f]+|[ \t\n\r\v\f]+$', '', 'g'),
+         CASE WHEN regexp_full_match(regexp_replace(e.value, '^[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'),
                                      '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(regexp_replace(e.value, '^[ \t\n\r\v\f]+|[ \t\n\r\v\f]+$', '', 'g') AS DOUBLE) END AS value_num
+              THEN TRY_CAST(regexp_replace(e.value, '^[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) END AS value_num
   FROM e JOIN names n ON e.item_id = n.item_id WHERE e.value IS NOT NULL),
 pv AS (
   SELECT stay_id, chart_date,

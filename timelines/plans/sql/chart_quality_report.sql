@@ -3,7 +3,7 @@ WITH listed AS (SELECT DISTINCT item_id FROM item_dictionary WHERE links_to = 'c
 e AS (SELECT DISTINCT * FROM chart_events),
 j AS (
   SELECT e.*, e.item_id IN (SELECT item_id FROM listed) AS is_listed,
-         regexp_full_match(regexp_replace(e.value, '^[ \t\n\r\v\f]+|[ \t\n\r\v\f]+$', '', 'g'),
+         regexp_full_match(regexp_replace(e.value, '^[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'),
                            '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AS ok,
          a.stay_id IS NOT NULL AS known, a.admit_time, a.disch_time
   FROM e LEFT JOIN admissions a ON e.stay_id = a.stay_id)

@@ -5,7 +5,7 @@ WITH names AS (
 e AS (SELECT DISTINCT * FROM chart_events),
 t AS (
   SELECT e.*, n.feature,
-         regexp_replace(e.value, '^[ \t\n\r\v\f]+|[ \t\n\r\v\f]+$', '', 'g') AS tv
+         regexp_replace(e.value, '^[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS tv
   FROM e JOIN names n ON e.item_id = n.item_id
   WHERE e.value IS NOT NULL)
 SELECT row_id, stay_id, feature, chart_time, CAST(chart_time AS DATE) AS chart_date,
