@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from timelines.operators.boosting import TreeSettings
+
 # Diagnosis code groups, matched on the exact code text.
 DIAGNOSIS_GROUPS: dict[str, list[str]] = {
     "Chronic Kidney Disease": ["5851", "5852", "5853", "5854", "5855", "5859"],
@@ -76,8 +78,7 @@ COHORT_TEST_SHARE = 0.2
 REGISTRY_TEST_SHARE = 0.3
 
 # Boosted-tree settings of the death model.
-TREE_PARAMS = {"step_size": 0.05, "max_iter": 1000, "max_depth": 5, "col_share": 0.4,
-               "row_share": 1.0}
+TREE_SETTINGS = TreeSettings(step_size=0.05, max_iter=1000, max_depth=5, col_share=0.4, row_share=1.0)
 
 # Recurrent model settings.
 SEQUENCE_MODEL = {"units": 128, "learning_rate": 0.0005, "epsilon": 1e-8,
