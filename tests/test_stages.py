@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -12,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from timelines.plans.clinical import ClinicalJobs
-from timelines.sources.stages import StageStore, export_csv
+from timelines.plans import clinical
+from timelines.plans import presets as P
+from timelines.sources.stages import StageStore, current_version, export_csv, load_artifact, save_artifact
 
 
 def test_stage_is_reused_and_rebuilt_on_new_parameters(spark):
@@ -31,20 +32,50 @@ def test_stage_is_reused_and_rebuilt_on_new_parameters(spark):
     assert len(calls) == 2
 
 
-def test_export_csv_round_trip_and_replacement(spark):
-    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "cohort")
+def test_export_csv_round_trip_and_replacement(spark, tmp_path):
+    out = str(tmp_path / "cohort")
     df = spark.createDataFrame([(1, 2.0000049, None, "x"), (2, -1.123456789, 3.5, None)],
                                "id long, a double, b double, s string")
-    export_csv(df, out, decimals=5, header_names={"a": "A col"})
-    back = pd.concat([pd.read_csv(os.path.join(out, f)) for f in os.listdir(out) if f.endswith(".csv")])
-    back = back.sort_values("id").reset_index(drop=True)
+    folder = export_csv(df, out, decimals=5, header_names={"a": "A col"})
+    assert current_version(spark, out) == folder
+    files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv")]
+    back = pd.concat([pd.read_csv(f) for f in files]).sort_values("id").reset_index(drop=True)
     assert list(back.columns) == ["id", "A col", "b", "s"]
     assert back["A col"].tolist() == pytest.approx([2.0000049, -1.123456789], abs=5e-6)
     assert pd.isna(back.loc[0, "b"])
-    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".csv"))
+    text = "".join(open(f).read() for f in files)
     assert "2.00000" in text and "-1.12346" in text
-    export_csv(df, out, decimals=5)
-    assert any(name.startswith("cohort.prev-") for name in os.listdir(os.path.dirname(out)))
+    assert export_csv(df, out, decimals=5) == current_version(spark, out) != folder
+
+
+def test_readers_never_miss_a_table_that_is_replaced(spark, tmp_path):
+    path, stop = str(tmp_path / "saved"), []
+    with pytest.raises(FileNotFoundError):
+        load_artifact(spark, path)
+    save_artifact(spark.range(1), path)
+
+    def read():
+        seen = []
+        while not stop:
+            seen.append(load_artifact(spark, path).count())
+        return seen
+
+    with ThreadPoolExecutor(1) as pool:
+        seen = pool.submit(read)
+        for n in range(2, 8):
+            save_artifact(spark.range(n), path)
+        stop.append(True)
+        assert seen.result() == sorted(seen.result())
+    assert load_artifact(spark, path).count() == 7
+
+
+def test_a_changed_setting_rebuilds_the_cohort(spark, sf001, monkeypatch, caplog):
+    before = ClinicalJobs.of(spark, sf001).cohort.count()
+    monkeypatch.setattr(P, "OUTLIER_LIMIT", 1.0)
+    with caplog.at_level("INFO", "timelines"):
+        assert 0 < clinical.build_cohort(spark, sf001).count() < before
+    said = " ".join(caplog.messages)
+    assert all(stage in said for stage in ("non_negative", "complete", "final_day", "no_outliers"))
 
 
 def test_parallel_callers_build_a_stage_once(spark, tmp_path):

@@ -7,6 +7,7 @@ item is pre-reduced in every map task before the shuffle.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from timelines.functions.scalars import col_of, first_valid, safe_name
 
+log = logging.getLogger("timelines.counts")
+
 
 def daily_panel(df: DataFrame, key: str, date: str, feature: str, value: str,
                 features: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -74,6 +77,12 @@ def cohort_size(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(col_of(key)).alias("n_entities"))
 
 
+def log_stage_counts(job: str, stages: Sequence[tuple[str, DataFrame]], key: str) -> None:
+    """Log what :func:`stage_counts` gives."""
+    for r in stage_counts(stages, key).orderBy("stage_order").collect():
+        log.info("%s, %s: %d rows, %d distinct %s", job, r["stage"], r["n_rows"], r["n_entities"], key)
+
+
 def stage_counts(stages: Sequence[tuple[str, DataFrame]], key: str,
                  rows_name: str = "n_rows", entities_name: str = "n_entities") -> DataFrame:
     """Rows and distinct entities after each named stage, in order."""

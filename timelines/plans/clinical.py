@@ -29,23 +29,13 @@ from timelines.operators.dictionary import (
 from timelines.plans import presets as P
 from timelines.session import apply_required_conf, stage_root
 from timelines.sources.stages import StageStore, _Fs
-from timelines.sources.tables import read_table, table_path
+from timelines.sources.tables import import_exports, read_table, table_path
 
 log = logging.getLogger("timelines.clinical")
 
 _AUTO = object()
 
 
-def log_counts(stage: str, df: DataFrame, key: str) -> None:
-    """Log row and distinct-entity counts of a stage when INFO logging is on.
-
-    Counting costs a job, so it runs only when someone reads the log.
-    """
-    if log.isEnabledFor(logging.INFO):
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).first()
-        log.info("%s: %d rows, %d distinct %s", stage, row["n"], row["k"], key)
-
-
 _JOBS: dict = {}
 # Re-entrant: the model jobs look up the clinical and registry jobs while they are being made.
 _JOBS_LOCK = threading.RLock()
@@ -60,7 +50,7 @@ def jobs_for(cls, spark: SparkSession, data_dir: str):
     """
     key = (cls.__name__, spark.sparkContext.applicationId, data_dir,
            spark.conf.get("spark.timelines.stageNamespace", "default"),
-           str(_Fs(spark).folder_signature(data_dir)))
+           str(_Fs(spark).folder_signature(data_dir)), str(P.settings()))
     with _JOBS_LOCK:
         if key not in _JOBS:
             _JOBS[key] = cls(spark, data_dir)
@@ -124,10 +114,8 @@ class ClinicalJobs:
         ``status`` is 'valid', 'unlisted_item' or 'unparseable_value'; the
         last two form the quarantine.
         """
-        df = self.store.materialize("ingest", self._build_ingest, {"v": 1},
-                                    self._inputs("chart_events", "item_dictionary"))
-        log_counts("ingest", df, "stay_id")
-        return df
+        return self.store.materialize("ingest", self._build_ingest, P.settings(),
+                                      self._inputs("chart_events", "item_dictionary"), entity="stay_id")
 
     @cached_property
     def valid_events(self) -> DataFrame:
@@ -148,10 +136,8 @@ class ClinicalJobs:
     @cached_property
     def cleaned(self) -> DataFrame:
         """Named, numeric, dated measurements; unparseable values kept as NULL."""
-        df = self.store.materialize("clean", self._build_clean, {"v": 1},
-                                    self._inputs("chart_events", "item_dictionary"))
-        log_counts("clean", df, "stay_id")
-        return df
+        return self.store.materialize("clean", self._build_clean, P.settings(),
+                                      self._inputs("chart_events", "item_dictionary"), entity="stay_id")
 
     # -- side tables -----------------------------------------------------
     def _build_stay_details(self) -> DataFrame:
@@ -169,10 +155,8 @@ class ClinicalJobs:
 
     @cached_property
     def stay_details(self) -> DataFrame:
-        df = self.store.materialize("stay_details", self._build_stay_details, {"v": 1},
-                                    self._inputs("admissions", "patients"))
-        log_counts("stay_details", df, "stay_id")
-        return df
+        return self.store.materialize("stay_details", self._build_stay_details, P.settings(),
+                                      self._inputs("admissions", "patients"), entity="stay_id")
 
     def _build_first_procedures(self) -> DataFrame:
         kinds = resolve_dictionary(self.table("item_dictionary"), P.PROCEDURE_SOURCE)
@@ -192,11 +176,9 @@ class ClinicalJobs:
 
     @cached_property
     def first_procedures(self) -> DataFrame:
-        df = self.store.materialize("first_procedures", self._build_first_procedures, {"v": 1},
-                                    self._inputs("procedure_events", "item_dictionary",
-                                                 "admissions"))
-        log_counts("first_procedures", df, "stay_id")
-        return df
+        return self.store.materialize("first_procedures", self._build_first_procedures, P.settings(),
+                                        self._inputs("procedure_events", "item_dictionary",
+                                                   "admissions"), entity="stay_id")
 
     def _build_diagnosis_flags(self) -> DataFrame:
         diag = self.table("diagnoses", ["stay_id", "icd9_code"])
@@ -208,10 +190,8 @@ class ClinicalJobs:
 
     @cached_property
     def diagnosis_flags(self) -> DataFrame:
-        df = self.store.materialize("diagnosis_flags", self._build_diagnosis_flags, {"v": 1},
-                                    self._inputs("diagnoses", "admissions"))
-        log_counts("diagnosis_flags", df, "stay_id")
-        return df
+        return self.store.materialize("diagnosis_flags", self._build_diagnosis_flags, P.settings(),
+                                      self._inputs("diagnoses", "admissions"), entity="stay_id")
 
     # -- daily panel -----------------------------------------------------
     def _build_daily_pivot(self) -> DataFrame:
@@ -220,11 +200,8 @@ class ClinicalJobs:
 
     @cached_property
     def daily_pivot(self) -> DataFrame:
-        df = self.store.materialize("daily_pivot", self._build_daily_pivot,
-                                    {"v": 1, "features": self.chart_features},
-                                    self._inputs("chart_events", "item_dictionary"))
-        log_counts("daily_pivot", df, "stay_id")
-        return df
+        return self.store.materialize("daily_pivot", self._build_daily_pivot,
+                                      P.settings(), self._inputs("chart_events", "item_dictionary"), entity="stay_id")
 
     def derive(self, df: DataFrame) -> DataFrame:
         """Add each derived measure whose inputs are all columns of ``df``."""
@@ -253,12 +230,10 @@ class ClinicalJobs:
     @cached_property
     def panel(self) -> DataFrame:
         """One wide row per stay and calendar date, with stay-level columns."""
-        df = self.store.materialize(
-            "panel", self._build_panel, {"v": 1, "features": self.chart_features},
+        return self.store.materialize(
+            "panel", self._build_panel, P.settings(),
             self._inputs("chart_events", "item_dictionary", "admissions", "patients",
-                         "diagnoses", "procedure_events"))
-        log_counts("panel", df, "stay_id")
-        return df
+                         "diagnoses", "procedure_events"), entity="stay_id")
 
     # -- cohort ----------------------------------------------------------
     @cached_property
@@ -271,22 +246,19 @@ class ClinicalJobs:
         s3 = PF.drop_negative_rows(s2)
         s4 = PF.complete_cases(s3.select(*P.COHORT_COLUMNS), P.COHORT_COLUMNS)
         s5 = require_final_step(s4, "stay_id", "Day", "DAYS_TO_DISCH")
-        s6 = PF.zscore_filter(s5, P.COHORT_MEASUREMENTS, limit=4.0)
+        s6 = PF.zscore_filter(s5, P.COHORT_MEASUREMENTS, limit=P.OUTLIER_LIMIT)
         return [("panel", panel), ("non_negative", s3), ("complete", s4), ("final_day", s5),
                 ("no_outliers", s6)]
 
     def _build_cohort(self) -> DataFrame:
-        steps = self.cohort_steps
-        for name, df in steps:
-            log_counts(f"cohort/{name}", df, "stay_id")
-        return steps[-1][1]
+        AG.log_stage_counts("cohort", self.cohort_steps, "stay_id")
+        return self.cohort_steps[-1][1]
 
     @cached_property
     def cohort(self) -> DataFrame:
         return self.store.materialize(
-            "cohort", self._build_cohort, {"v": 1},
-            self._inputs("chart_events", "item_dictionary", "admissions", "patients",
-                         "diagnoses", "procedure_events"))
+            "cohort", self._build_cohort, P.settings(),
+            self.all_inputs, entity="stay_id")
 
 
 def require_final_step(df: DataFrame, key: str, day: str, end_day: str) -> DataFrame:
@@ -387,7 +359,7 @@ def next_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
             flag(F.col("intubation_DAYSTO") == F.col("Day") + 1).alias("intubation_next_day"),
             flag(F.col("ecmo_DAYSTO") == F.col("Day") + 1).alias("ecmo_next_day"))
 
-    return jobs.store.materialize("next_day_events", build, {"v": 1}, jobs.all_inputs)
+    return jobs.store.materialize("next_day_events", build, P.settings(), jobs.all_inputs)
 
 
 def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,7 +410,7 @@ def observed_through_discharge_panel(spark: SparkSession, data_dir: str,
         *features, S.elapsed_days("admit_time", "disch_time").alias("DAYS_TO_DISCH"))
     complete = PF.complete_cases(j, list(features))
     final = require_final_step(complete, "stay_id", "Day", "DAYS_TO_DISCH")
-    return PF.zscore_filter(final, list(features), limit=4.0)
+    return PF.zscore_filter(final, list(features), limit=P.OUTLIER_LIMIT)
 
 
 # The cohort's CSV header names where they differ from the column names.
@@ -456,18 +428,27 @@ def export_cohort(spark: SparkSession, data_dir: str, path: str) -> str:
 def export_cohort_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cohort as headed CSV (floats at five places) and read the text back.
 
-    The folder goes under the shared stage folder, named by a fingerprint of
-    the inputs; a rerun replaces it atomically (the previous folder is kept
-    aside).  The returned rows are the file's text fields.
+    The export lies under the shared stage folder, named by a fingerprint of the
+    inputs; a rerun replaces it in one step.  The returned rows are the file's text
+    fields.
     """
     jobs = ClinicalJobs.of(spark, data_dir)
     if jobs.store.root is None:
         raise ValueError("the export is written under spark.checkpoint.dir; set it")
-    sigs = [jobs.store._fs.signature(p) for p in jobs.all_inputs]
-    from timelines.sources.stages import _fingerprint
-    path = (f"{jobs.store.root}/exports/{jobs.store.namespace}/cohort_csv/"
-            f"{_fingerprint('cohort_csv', {'v': 1}, sigs)}")
-    export_cohort(spark, data_dir, path)
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    path = jobs.store.stage_path("cohort_csv", P.settings(), jobs.all_inputs)
+    folder = export_cohort(spark, data_dir, path)
+    text = spark.read.option("header", True).option("inferSchema", False).csv(folder)
     back = {v: k for k, v in CSV_HEADER_NAMES.items()}
     return text.withColumnsRenamed(back).select(*P.COHORT_COLUMNS)
+
+
+def panel_from_exports(spark: SparkSession, export_dir: str,
+                       headers: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """The daily panel straight from CSV exports of the source tables.
+
+    ``export_dir`` holds a file or a folder of files per table (see
+    :func:`import_exports`, which turns them into typed tables once).  ``headers``
+    gives, per table, the header names of columns that the exports call differently.
+    """
+    names = ["chart_events", "item_dictionary", "admissions", "patients", "diagnoses", "procedure_events"]
+    return build_daily_panel(spark, import_exports(spark, export_dir, names, headers))

@@ -35,6 +35,9 @@ COHORT_COLUMNS = (["stay_id", "chart_date"] + COHORT_MEASUREMENTS
 COHORT_MODEL_FEATURES = COHORT_MEASUREMENTS + ["AGE", "GENDER", "Chronic_Kidney_Disease",
                                                "Obesity", "Heart_disease", "Asthma"]
 
+# Rows further than this many deviations from a measurement's mean are outliers.
+OUTLIER_LIMIT = 4.0
+
 # Columns carried over from the first non-missing day of a stay.
 STATIC_COLUMNS = ["Weight_kg", "Height_inches", "BMI"]
 
@@ -83,3 +86,8 @@ TREE_SETTINGS = TreeSettings(step_size=0.05, max_iter=1000, max_depth=5, col_sha
 # Recurrent model settings.
 SEQUENCE_MODEL = {"units": 128, "learning_rate": 0.0005, "epsilon": 1e-8,
                   "epochs_cohort": 70, "epochs_registry": 30}
+
+
+def settings() -> dict[str, str]:
+    """Every setting of this module as it stands now, for the keys of written stages."""
+    return {name: repr(value) for name, value in globals().items() if name.isupper() and not name.startswith("_")}

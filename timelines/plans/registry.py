@@ -20,7 +20,7 @@ from timelines.operators import filters as PF
 from timelines.operators import profile as PR
 from timelines.operators import sequences as WN
 from timelines.plans import presets as P
-from timelines.plans.clinical import jobs_for, log_counts
+from timelines.plans.clinical import jobs_for
 from timelines.session import apply_required_conf, stage_root
 from timelines.sources.stages import StageStore
 from timelines.sources.tables import read_table, table_path
@@ -79,6 +79,7 @@ class RegistryJobs:
                 ("after_day_zero", after0), ("joined", joined)]
 
     def _build_cohort(self) -> DataFrame:
+        AG.log_stage_counts("registry", self.steps, "pin")
         joined = self.steps[-1][1]
         named = PF.harmonize(joined, P.REGISTRY_RENAMES)
         named = named.withColumn("GENDER", S.binary_flag("sex", "Male"))
@@ -87,11 +88,9 @@ class RegistryJobs:
     @cached_property
     def cohort(self) -> DataFrame:
         """Complete rows of patients with a known outcome, after admission day."""
-        for name, df in self.steps:
-            log_counts(f"registry/{name}", df, "pin")
         return self.store.materialize(
-            "registry_cohort", self._build_cohort, {"v": 1},
-            [table_path(self.data_dir, n) for n in ("registry_patients", "registry_daily")])
+            "registry_cohort", self._build_cohort, P.settings(),
+            self.all_inputs, entity="HADM_ID")
 
     @cached_property
     def followed(self) -> DataFrame:

@@ -21,7 +21,7 @@ def cohort_split(jobs: ClinicalJobs) -> DataFrame:
     if getattr(jobs, "_split", None) is None:
         jobs._split = jobs.store.materialize(
             "cohort_split", lambda: split_by_entity(jobs.cohort, "stay_id", P.COHORT_TEST_SHARE),
-            {"v": 1, "share": P.COHORT_TEST_SHARE}, jobs.all_inputs)
+            P.settings(), jobs.all_inputs)
     return jobs._split
 
 
@@ -31,7 +31,7 @@ def registry_split(jobs: RegistryJobs) -> DataFrame:
         jobs._split = jobs.store.materialize(
             "registry_split",
             lambda: split_by_entity(jobs.followed, "HADM_ID", P.REGISTRY_TEST_SHARE),
-            {"v": 1, "share": P.REGISTRY_TEST_SHARE, "max_day": P.REGISTRY_MAX_DAY},
+            P.settings(),
             jobs.all_inputs)
     return jobs._split
 

@@ -2,20 +2,23 @@
 
 Long jobs write each stage as a Parquet table in a shared folder (normally the
 cluster's ``spark.checkpoint.dir``).  A stage's folder name carries a
-fingerprint of its parameters and of the input files it was built from, so a
-rerun reuses a stage whose inputs and parameters are unchanged and rebuilds
-one whose parameters changed.  Writing a stage also cuts the lineage, so a
+fingerprint of its parameters, of the input files it was built from and of this
+package's code, so a rerun reuses an unchanged stage and rebuilds any other.  Writing a stage also cuts the lineage, so a
 lost executor recomputes from the last written stage rather than from the raw
 log.
 
-Folders are first written under a fresh temporary name and then renamed into
-place, so readers never see a half-written stage or export.  Nothing is ever
-deleted: a replaced export is renamed aside.
+Stages are first written under a fresh temporary name and then renamed into
+place.  Exports and saved tables, which are replaced from time to time, keep each
+version in a folder of its own beside a small file that names the current one;
+that file is replaced in one step, so readers always find one whole version.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import importlib.resources
 import json
 import logging
 import tempfile
@@ -70,6 +73,35 @@ class _Fs:
         return [p, int(summary.getLength()), int(summary.getFileCount()),
                 int(status.getModificationTime())]
 
+    def files(self, p: str) -> list[str]:
+        """Visible files at a path: a file, a folder's own files, or what a pattern matches."""
+        found = []
+        for status in self._fs(p).globStatus(self._path(p)) or []:
+            inside = self._fs(p).listStatus(status.getPath()) if status.isDirectory() else [status]
+            found += [s.getPath().toString() for s in inside
+                      if not s.isDirectory() and s.getPath().getName()[0] not in "._"]
+        return sorted(found)
+
+    def first_line(self, p: str) -> str:
+        """First line of a plain or compressed text file."""
+        stream = self._fs(p).open(self._path(p))
+        try:
+            codec = self.jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self.conf).getCodec(self._path(p))
+            text = self.jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return self.jvm.java.io.BufferedReader(text).readLine() or ""
+        finally:
+            stream.close()
+
+    def replace_text(self, p: str, text: str) -> None:
+        """Write a small file so that readers find either the old or the new text."""
+        tmp = self._path(f"{p}.{uuid.uuid4().hex}")
+        out = self._fs(p).create(tmp)
+        out.write(text.encode())
+        out.close()
+        rename = self.jvm.org.apache.hadoop.fs.Options.Rename
+        how = self.spark._sc._gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(tmp.toUri(), self.conf).rename(tmp, self._path(p), how)
 
     def folder_signature(self, p: str) -> list:
         """Name, size and modification time of everything directly in a folder."""
@@ -80,12 +112,29 @@ class _Fs:
                       for s in fs.listStatus(self._path(p)))
 
 
+#: Names a table's current version.
+_CURRENT = "CURRENT"
+
 #: One lock per stage, so that parallel callers build it once.
 _LOCKS: dict[str, threading.RLock] = {}
 
 
+@functools.cache
+def _code_version() -> str:
+    """Hash of the package's modules, without those for training corpora, which write no stages."""
+    digest = hashlib.sha1()
+    folders = [importlib.resources.files("timelines")]
+    while folders:
+        for entry in sorted(folders.pop().iterdir(), key=lambda e: e.name):
+            if entry.is_dir() and entry.name not in ("llm", "__pycache__"):
+                folders.append(entry)
+            elif entry.name.endswith(".py"):
+                digest.update(entry.read_bytes())
+    return digest.hexdigest()
+
+
 def _fingerprint(name: str, params: dict, input_sigs: list) -> str:
-    blob = json.dumps({"stage": name, "params": params, "inputs": input_sigs},
+    blob = json.dumps({"stage": name, "params": params, "inputs": input_sigs, "code": _code_version()},
                       sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
@@ -109,25 +158,41 @@ class StageStore:
         return f"{self.root}/stages/{self.namespace}/{name}/{_fingerprint(name, params, sigs)}"
 
     def materialize(self, name: str, build: Callable[[], DataFrame],
-                    params: dict | None = None, inputs: list[str] | None = None) -> DataFrame:
-        """The stage read back from its table, building and writing it if needed."""
+                    params: dict | None = None, inputs: list[str] | None = None,
+                    entity: str | None = None) -> DataFrame:
+        """The stage read back from its table, building and writing it if needed.
+
+        With ``entity``, the rows and distinct entities of a new stage are counted and logged.
+        """
         if self.root is None:
             return build()
         path = self.stage_path(name, params or {}, inputs or [])
+        if self.write_once(path, build) and entity:
+            log_counts(name, self.spark.read.parquet(path), entity)
+        return self.spark.read.parquet(path)
+
+    def write_once(self, path: str, build: Callable[[], DataFrame]) -> bool:
+        """Write a table at ``path`` unless it is there already; whether it was written."""
         with _LOCKS.setdefault(path, threading.RLock()):
             if self._fs.exists(f"{path}/_SUCCESS"):
-                log.info("stage %s: reusing %s", name, path)
-                return self.spark.read.parquet(path)
+                log.info("reusing %s", path)
+                return False
             tmp = f"{path}.tmp-{uuid.uuid4().hex}"
             build().write.mode("errorifexists").parquet(tmp)
-            # Another application may have built the stage meanwhile; then its table serves.
+            # Another application may have built the table meanwhile; then that one serves.
             if not self._fs.exists(f"{path}/_SUCCESS"):
                 if self._fs.exists(path):
                     self._fs.rename(path, f"{path}.aside-{uuid.uuid4().hex}")
                 if not self._fs.rename(tmp, path) and not self._fs.exists(f"{path}/_SUCCESS"):
-                    raise OSError(f"stage {name}: could not move {tmp} to {path}")
-            log.info("stage %s: wrote %s", name, path)
-            return self.spark.read.parquet(path)
+                    raise OSError(f"could not move {tmp} to {path}")
+            log.info("wrote %s", path)
+            return True
+
+
+def log_counts(stage: str, df: DataFrame, entity: str) -> None:
+    """Log the rows and the distinct entities of a stage."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(entity).alias("k")).first()
+    log.info("%s: %d rows, %d distinct %s", stage, row["n"], row["k"], entity)
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
@@ -166,27 +231,25 @@ def _format_floats(df: DataFrame, decimals: int) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                decimals: int | None = None) -> str:
-    """Write a stage as Parquet, or as headed CSV with fixed float places.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a new version of the table at ``path``, as Parquet or headed CSV, and make it the current one.
 
-    The folder is written under a temporary name and renamed into place; an
-    existing folder at ``path`` is renamed aside, never removed.
+    Returns the version's folder. Earlier versions stay beside it.
     """
-    spark = df.sparkSession
-    fs = _Fs(spark)
-    tmp = f"{path.rstrip('/')}.tmp-{uuid.uuid4().hex}"
+    version = uuid.uuid4().hex
+    folder = f"{path.rstrip('/')}/{version}"
     if fmt == "csv":
-        out = _format_floats(df, decimals) if decimals is not None else df
-        out.write.option("header", True).option("nullValue", "").csv(tmp)
+        df.write.option("header", True).option("nullValue", "").csv(folder)
     else:
-        df.write.parquet(tmp)
-    if fs.exists(path):
-        aside = f"{path.rstrip('/')}.prev-{uuid.uuid4().hex}"
-        fs.rename(path, aside)
-        log.info("kept the previous contents of %s at %s", path, aside)
-    fs.rename(tmp, path)
-    return path
+        df.write.parquet(folder)
+    _Fs(df.sparkSession).replace_text(f"{path.rstrip('/')}/{_CURRENT}", version)
+    return folder
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the current version of a table written by :func:`write_table`; None without one."""
+    fs, pointer = _Fs(spark), f"{path.rstrip('/')}/{_CURRENT}"
+    return f"{path.rstrip('/')}/{fs.first_line(pointer)}" if fs.exists(pointer) else None
 
 
 def export_csv(df: DataFrame, path: str, decimals: int = 5,
@@ -200,9 +263,12 @@ def export_csv(df: DataFrame, path: str, decimals: int = 5,
 
 def save_artifact(df: DataFrame, path: str) -> str:
     """Store a result table (attributions, weights) as Parquet."""
-    return write_table(df, path, fmt="parquet")
+    return write_table(df, path)
 
 
 def load_artifact(spark: SparkSession, path: str) -> DataFrame:
     """Read back a table stored with :func:`save_artifact`."""
-    return spark.read.parquet(path)
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no saved table at {path}")
+    return spark.read.parquet(folder)

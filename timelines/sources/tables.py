@@ -7,10 +7,16 @@ the columns a job does not use before reading them.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timelines.session import stage_root
+from timelines.sources.stages import StageStore, _Fs
+
 _L = T.LongType()
 _I = T.IntegerType()
 _D = T.DoubleType()
@@ -69,30 +75,55 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             cols: list[str] | None = None, timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-             limit: int | None = None) -> DataFrame:
-    """Plain or gzip CSV with a header, selected by header name and typed.
-
-    Columns are read as text and cast by name, so extra or reordered columns in
-    the file do not matter.  Timestamps are parsed with ``timestamp_format``.
-    A gzip file is a single task; convert it to Parquet once and read that.
+             headers: dict[str, str] | None = None) -> DataFrame:
+    """Headed CSV files, plain or compressed, as typed columns found by their header names.
+
+    ``path`` is a file, a folder of files or a pattern.  Each file may have its own column
+    order and further columns; ``headers`` gives header names that differ from the
+    schema's.  Records may span lines, with quotes doubled in quoted text.  An empty field is
+    NULL, ``""`` an empty text; text that doesn't fit its column's type is NULL too.  Times may
+    have fractions of a second.  Files are read in parallel, each in one task.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    wanted = cols or schema.fieldNames()
-    by_name = {f.name: f.dataType for f in schema.fields}
-    out = []
-    for name in wanted:
-        dtype = by_name[name]
-        c = F.col(f"`{name}`")
-        if isinstance(dtype, T.TimestampNTZType):
-            c = F.try_to_timestamp(F.trim(c), F.lit(timestamp_format)).cast(dtype)
-        elif isinstance(dtype, T.StringType):
-            pass
-        else:
-            c = c.try_cast(dtype)
-        out.append(c.alias(name))
-    df = raw.select(*out)
-    return df.limit(limit) if limit is not None else df
+    fs = _Fs(spark)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in fs.files(path):
+        if line := fs.first_line(file):
+            layouts.setdefault(tuple(next(csv.reader([line.lstrip("\ufeff")]))), []).append(file)
+    if not layouts:
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
+    parts = []
+    for names, files in layouts.items():
+        text = (spark.read.schema(T.StructType([T.StructField(f"c{i}", _S) for i in range(len(names))]))
+                .options(header=True, multiLine=True, quote='"', escape='"', nullValue="\0", emptyValue="",
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+                .csv(files))
+        at = {name: f"c{i}" for i, name in enumerate(names)}
+        wanted = {f.name: (headers or {}).get(f.name, f.name) for f in schema.fields}
+        if missing := [h for h in wanted.values() if h not in at]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        parts.append(text.select(*[F.col(at[wanted[f.name]]).try_cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def import_exports(spark: SparkSession, export_dir: str, names: list[str],
+                   headers: dict[str, dict[str, str]] | None = None) -> str:
+    """Turn CSV exports into a folder of typed tables, and return that folder.
+
+    A table's export is ``<name>`` in ``export_dir``: a folder of files, or files that
+    begin so and go on with ``.csv``.  Tables are written once under the shared
+    checkpoint folder and serve later jobs while the files and ``headers`` stay the same.
+    """
+    root = stage_root(spark)
+    if root is None:
+        raise ValueError("typed tables are written under spark.checkpoint.dir; set it")
+    store = StageStore(spark, root)
+    fs, paths = _Fs(spark), {n: f"{export_dir.rstrip('/')}/{n}" for n in names}
+    paths = {n: p if fs.exists(p) else f"{p}.csv*" for n, p in paths.items()}
+    files = [f for p in paths.values() for f in fs.files(p)]
+    folder = store.stage_path("imported_exports", {"headers": headers or {}, "tables": names}, files)
+    for name, path in paths.items():
+        store.write_once(table_path(folder, name), lambda: read_csv(spark, path, SCHEMAS[name], (headers or {}).get(name)))
+    return folder
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000
@@ -102,8 +133,6 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     A table stored as a folder of files is streamed file by file; a table
     stored as one file is streamed from its folder with a file-name filter.
     """
-    from timelines.sources.stages import _Fs
-
     path = table_path(data_dir, name)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("maxFilesPerTrigger", max_files_per_trigger))
