@@ -69,6 +69,10 @@ REGISTRY_FEATURES = ["Creatinine", "Haemoglobin", "Platelet_count", "glucose", "
                      "Weight_kg", "AGE", "GENDER", "Obesity", "Asthma", "Heart_disease",
                      "Chronic_Kidney_Disease"]
 
+# Model features that the intensive-care cohort and the registry both have.
+SHARED_FEATURES = ["Creatinine", "Haemoglobin", "Platelet_count", "SaO2", "Weight_kg", "AGE", "GENDER",
+                   "Obesity", "Asthma", "Heart_disease", "Chronic_Kidney_Disease"]
+
 # Display names of the registry features where they differ from the column.
 DISPLAY_NAMES = {"Heart_disease": "Heart disease",
                  "Chronic_Kidney_Disease": "Chronic Kidney Disease"}
