@@ -44,3 +44,20 @@ def test_streaming_stepwise_equals_batch(spark, sf0001):
     s = streaming_stepwise_scores(spark, sf0001)
     b = stepwise_risk_scores(spark, sf0001).select("HADM_ID", "step", "risk", "cls")
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+def test_stepwise_reads_a_replaced_file_and_many_files(spark, sf0001, sf001, tmp_path):
+    for name in ("registry_patients", "registry_daily"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+    assert streaming_stepwise_scores(spark, str(tmp_path)).count() == stepwise_risk_scores(spark, sf0001).count()
+    for name in ("registry_patients", "registry_daily"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    batch = stepwise_risk_scores(spark, sf001).select("HADM_ID", "step", "risk", "cls")
+    assert streaming_stepwise_scores(spark, str(tmp_path)).exceptAll(batch).isEmpty()
+
+    many = str(tmp_path / "many")
+    daily = spark.read.parquet(os.path.join(sf001, "registry_daily.parquet"))
+    daily.orderBy(F.col("date_daily").desc()).repartition(25).write.parquet(f"{many}/registry_daily.parquet")
+    shutil.copy(os.path.join(sf001, "registry_patients.parquet"), many)
+    found = streaming_stepwise_scores(spark, many)
+    assert found.exceptAll(batch).isEmpty() and batch.exceptAll(found).isEmpty()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timelines.functions.scalars import col_of
-from timelines.operators.ordering import small_row_number
+from timelines.operators.ordering import running_total, small_row_number
 from timelines.session import ship_package
 
 
@@ -83,21 +83,32 @@ def non_null_counts(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = col_of(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
-    one = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("feature"), F.col(f"n{i}").alias("n"),
-                     F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("sd"),
-                     F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                     F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q75"),
-                     F.col(f"max{i}").alias("max")) for i, c in enumerate(cols)]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    The quartiles are exact: values are counted, and their places in the sorted order come
+    from running totals over range partitions, so no task holds all distinct values.
+    """
+    values = unpivot(df.select(*[col_of(c).cast("double").alias(c) for c in cols]), [], cols).where("value IS NOT NULL")
+    figures = values.groupBy("feature").agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    placed = running_total(values.groupBy("feature", "value").agg(F.count("*").alias("_times")), ["value"],
+                           {"_before": F.col("_times")}, ["feature"], exclusive=True)
+    placed = placed.join(figures.select("feature", "n"), "feature")
+
+    def quantile(share: float) -> F.Column:
+        place = F.lit(share) * (F.col("n") - 1)
+
+        def at(i):
+            return F.max(F.when((F.col("_before") <= i) & (i < F.col("_before") + F.col("_times")), F.col("value")))
+
+        low = at(F.floor(place))
+        return low + (at(F.ceil(place)) - low) * F.max(place - F.floor(place))
+
+    quartiles = placed.groupBy("feature").agg(quantile(0.25).alias("q25"), quantile(0.5).alias("median"), quantile(0.75).alias("q75"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return (names.join(figures, "feature", "left").join(quartiles, "feature", "left").fillna({"n": 0})
+            .select("feature", "n", "mean", "sd", "min", "q25", "median", "q75", "max"))
 
 
 def equal_width_bin(x, lo: float, hi: float, bins: int):

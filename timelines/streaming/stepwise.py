@@ -7,7 +7,8 @@ Per patient the state keeps its distinct steps so far, sorted by date.  A row
 arriving out of order is inserted in place, and every step from there on is
 rescored and emitted again, so the latest emitted version of each
 (patient, step) always equals the batch score over the rows seen.  A
-patient's steps are bounded by the day cap, so the state stays small.
+patient's steps are bounded by the day cap, so the state stays small.  It is kept for
+good: a row may come late by any time and still finds the steps before it.
 
 Each micro-batch's output goes to ``updates/batch=<id>`` (rewritten on
 replay after a restart); the result keeps the latest version of each step.
@@ -28,7 +29,7 @@ from timelines.plans import presets as P
 from timelines.plans.registry import _REQUIRED_PATIENT_COLUMNS
 from timelines.session import apply_required_conf, ship_package
 from timelines.sources.stages import _Fs
-from timelines.sources.tables import read_stream, read_table
+from timelines.sources.tables import read_stream, read_table, table_path
 from timelines.streaming.daily_panel import stream_root
 
 LOW_SAO2 = 92.0
@@ -76,11 +77,14 @@ def score_patient(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 
 def run_stepwise_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                        max_files_per_trigger: int = 1) -> str:
+                        max_files_per_trigger: int = 1000) -> str:
     """Consume the daily registry rows as a stream; returns the folder of updates."""
     apply_required_conf(spark)
     ship_package(spark)
-    root = root or stream_root(spark, "stepwise_scores", data_dir, {"v": 1})
+    fs, path = _Fs(spark), table_path(data_dir, "registry_daily")
+    # A folder grows by new files. When a table of one file or the patient table changes, all is read anew.
+    replaced = [fs.signature(p) for p in (path, table_path(data_dir, "registry_patients")) if p != path or not fs.is_dir(p)]
+    root = root or stream_root(spark, "stepwise_scores", data_dir, P.settings(), replaced)
     pats = read_table(spark, data_dir, "registry_patients")
     pats = PF.complete_cases(PF.exclude_flagged(pats, "final_outcome_unknown"),
                              _REQUIRED_PATIENT_COLUMNS)
