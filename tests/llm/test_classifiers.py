@@ -58,3 +58,12 @@ def test_odd_rows_and_missing_labels(labelled, odd_documents):
     kept = quality.keep_good(odd_documents, labels.limit(0), F.col("source"), F.col("lang"), threshold=0.0)
     assert kept.count() == 11 and kept.columns == odd_documents.columns
     assert quality.rate_documents(odd_documents.limit(0), labels, F.col("source"), F.col("lang")).count() == 0
+
+
+def test_a_long_text_without_spaces_is_read_once(spark):
+    # Made-up text in the manner of encoded data.
+    draw = random.Random(4)
+    text = "".join(draw.choices("ABCDEFGHIJabcdefghij0123456789+/", k=1_000_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert toxicity.toxicity_features(docs, ["doc_id"], {"abc": 1.0}).count() == 1
+    assert toxicity.around("one two three four", 4, 7) == " two" and toxicity.around("x" * 200, 100, 101) == "x" * 81

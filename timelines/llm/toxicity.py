@@ -74,6 +74,12 @@ def learn_lexicon(sample: DataFrame, text: str = "text", size: int = LEXICON_SIZ
     return {r.term: r.weight for r in terms.collect()}
 
 
+def around(text: str, start: int, end: int, most: int = 40) -> str:
+    """The words that the range touches, cut ``most`` characters from it."""
+    low, high = text.rfind(" ", max(0, start - most), start), text.find(" ", end, end + most)
+    return text[low if low >= 0 else max(0, start - most):high if high >= 0 else end + most]
+
+
 def toxicity_features(documents: DataFrame, keep: list[str], lexicon: dict[str, float], text: str = "text") -> DataFrame:
     """The dense :data:`FEATURES` of each document, from its whole text; all 0 for an empty one."""
 
@@ -99,9 +105,7 @@ def toxicity_features(documents: DataFrame, keep: list[str], lexicon: dict[str,
             terms = {line[a + 1:line.index(" ", a + 1)] for a in marked}
             near = sum(not YOU.isdisjoint(line[max(0, a - 40):a + 60].split()) for a in marked)
             raw = value.decode("utf-8", "replace")
-            masked = [re.sub(r"[.*_-]", "", m.lower().translate(_LOOKALIKES))
-                      for m in (raw[max(raw.rfind(" ", 0, m.start()), 0):raw.find(" ", m.end()) if " " in raw[m.end():m.end() + 40] else m.end() + 40]
-                                for m in _HIDDEN.finditer(raw))]
+            masked = [re.sub(r"[.*_-]", "", around(raw, m.start(), m.end()).lower().translate(_LOOKALIKES)) for m in _HIDDEN.finditer(raw)]
             hidden = sum(bool(hits(f" {m.strip()} ")) for m in masked)
             capitals = len(value) - len(value.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
             marks = len(value) - len(value.translate(None, b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
