@@ -10,8 +10,12 @@ and length, which p-value still keeps the share of false finds under a set rate.
 
 from __future__ import annotations
 
+import functools
 import math
+import random
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -91,12 +95,24 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
 
 def _candidates(text: str, known: list[tuple[str, int, int]]):
     """Alphabet, p-value, start and end of each testable string outside the known forms."""
-    taken = [(start, end) for _, start, end in known]
+    # Known spans are in order of their start; of those that start before a string ends, the furthest end counts.
+    starts, ends = [start for _, start, _ in known], list(accumulate((end for _, _, end in known), max))
     for m in _CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in taken) and (name := alphabet(m[0])):
+        before = bisect_left(starts, m.end())
+        if not (before and ends[before - 1] > m.start()) and (name := alphabet(m[0])):
             yield name, randomness(m[0], name), m.start(), m.end()
 
 
+@functools.cache
+def drawn_shares(name: str, length: int, draws: int = 1000) -> np.ndarray:
+    """Share of random strings of an alphabet and length class whose p-value is in a bin or above it."""
+    draw = random.Random(f"{name} {length}")
+    low, high = (math.ceil(SHORTEST * 2 ** (n / 2)) for n in (length, length + 1))
+    letters = list(_PLACES[name])
+    bins = [min(int(randomness("".join(draw.choices(letters, k=draw.randrange(low, high))), name) * BINS), BINS - 1) for _ in range(draws)]
+    return np.bincount(bins, minlength=BINS)[::-1].cumsum()[::-1] / draws
+
+
 def fit_limits(documents: DataFrame, false_rate: float = 0.05, text: str = "text") -> dict[tuple[str, int], float]:
     """Per alphabet and length class, the smallest p-value at which a string is taken for a key.
 
@@ -119,9 +135,10 @@ def fit_limits(documents: DataFrame, false_rate: float = 0.05, text: str = "text
     limits = {}
     for key, seen in counts.items():
         kept = seen[::-1].cumsum()[::-1]
-        # Random strings have p-values above one half as often as below it.
-        random = 2 * seen[BINS // 2:].sum() * (1 - np.arange(BINS) / BINS)
-        good = np.flatnonzero((kept > 0) & (kept - random <= false_rate * kept))
+        # Only random strings have p-values above one half; how many lie elsewhere is known from drawn ones.
+        drawn = drawn_shares(*key)
+        chance = seen[BINS // 2:].sum() / drawn[BINS // 2] * drawn
+        good = np.flatnonzero((kept > 0) & (kept - chance <= false_rate * kept))
         if len(good):
             limits[key] = float(good[0] / BINS)
     return limits
