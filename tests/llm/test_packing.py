@@ -61,3 +61,13 @@ def test_placing_equals_a_search_through_all_open_sequences():
                 rooms.remove(min(rooms))
             rooms.append(room - length)
     assert packer.next_id == sequences
+
+
+def test_long_white_space_is_packed_as_the_tokenizer_reads_it(spark, path):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lengths = pack_documents(docs, path).groupBy("doc_id").sum("length").collect()
+    plain = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    assert dict(map(tuple, lengths)) == {i: len(plain.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}

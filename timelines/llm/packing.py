@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import array
 import base64
+import functools
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer
 
 from timelines.llm.tables import ROWS_PER_BATCH, read_documents
 from timelines.session import ship_package
@@ -46,6 +49,23 @@ def load_encoding(path: str):
 
 _ENCODINGS: dict = {}
 
+#: White space that is too long for the rank file's reader; the tokenizer file's takes any text, but more time.
+_LONG_SPACE = re.compile(r"\s{50000}")
+
+
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Function from a text to its ids, by :func:`load_encoding`; loaded once per worker."""
+    if path not in _ENCODINGS:
+        _ENCODINGS[path] = load_encoding(path), functools.cache(lambda: Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json"))
+    ranked, described = _ENCODINGS[path]
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 50_000 and _LONG_SPACE.search(text):
+            return described().encode(text, add_special_tokens=False).ids
+        return ranked.encode(text, allowed_special="all")
+
+    return encode
+
 
 class OpenSequences:
     """At most ``most`` sequences with room left; a bit set says which amounts of room there are."""
@@ -101,12 +121,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, id: str = "doc_id", tex
     arrow = to_arrow_schema(PIECE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _ENCODINGS.get(tokenizer) or _ENCODINGS.setdefault(tokenizer, load_encoding(tokenizer))
+        encode = encoder(tokenizer)
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 33)
         for batch in batches:
             taken, rows = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = array.array("I", encoding.encode(value.as_py(), allowed_special="all"))
+                ids = array.array("I", encode(value.as_py()))
                 ids.append(end_id)
                 total = len(ids)
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
