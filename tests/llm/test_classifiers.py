@@ -50,6 +50,16 @@ def test_sites_shift_uncertain_documents_and_sparse_ones_hardly(spark):
     assert score["good"] > 0.7 and score["bad"] < 0.3 and abs(score["new"] - 0.5) < 0.05
 
 
+def test_sparse_paths_follow_their_host_if_its_paths_are_alike(spark):
+    draw = random.Random(3)
+    rows = [(h, f"p{i % 8}", min(max(draw.gauss(m, 0.1), 0.01), 0.99)) for h, m in (("good", 0.8), ("bad", 0.2)) for i in range(4000)]
+    # Two documents on a path of their own, which say the opposite of their host; too few to show that paths differ.
+    rows += [("good", "sparse", 0.3)] * 2
+    out = quality.site_posteriors(spark.createDataFrame(rows, "host string, path string, own double"))
+    score = out.where("path = 'sparse'").first().score
+    assert 0.58 < score < 0.68  # 0.3 shifted by the host's mean of 0.8 against the corpus's 0.5
+
+
 def test_odd_rows_and_missing_labels(labelled, odd_documents):
     labels = labelled[1]
     assert toxicity.score_toxicity(odd_documents, labels).count() == 11

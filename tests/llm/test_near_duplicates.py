@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from timelines.llm import near_duplicates as nd
 from timelines.llm.words import shingles
 
@@ -38,6 +40,20 @@ def test_classes_equal_brute_force(spark):
     assert found[texts.index("tiny")].n_links == 1 and found[texts.index("")].n_copies == 3
 
 
+def test_pairs_are_dropped_only_when_they_hardly_reach_the_threshold():
+    needed = nd.matches_needed(0.8)
+    assert len(needed) == 5 and needed == sorted(needed)
+    draw = np.random.default_rng(3)
+    for step, least in enumerate(needed, 1):
+        compared = step * nd.STEP
+        # Similarities drawn evenly, and how many of the compared values are then equal.
+        similarity = draw.random(400_000)
+        equal = draw.binomial(compared, similarity)
+        assert not (similarity[equal < least] >= 0.8).any()
+        assert (equal[similarity < 0.25] < least).mean() > 0.9
+    assert nd.matches_needed(0.8, 0.5)[-1] in (95, 96, 97)
+
+
 def test_every_link_counts_in_families_of_differing_variants(spark, monkeypatch):
     monkeypatch.setattr(nd, "PART_GRAMS", 1500)
     draw = random.Random(5)

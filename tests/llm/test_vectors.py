@@ -16,13 +16,20 @@ def test_index_finds_every_code_within_the_radius():
 
 def test_recall_and_exact_scores(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CHUNK", 700)
-    monkeypatch.setattr(vectors, "BLOCK", 30)
+    monkeypatch.setattr(vectors, "BLOCK", 7)
     rows = np.random.default_rng(2).normal(size=(3000, 24)).astype(np.float32)
     rows[5] = rows[3]
     rows[4] = rows[3] * 2
     odd = [(4000, None), (4001, [0.0] * 24), (4050, [float("nan")] + [1.0] * 23), (4100, [None] + [1.0] * 23), (4150, [1.0])]
     table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)] + odd, "vec_id long, embedding array<float>")
-    found = vectors.nearest_vectors(table, F.col("vec_id") % 50 == 0).toPandas()
+    lazy = vectors.nearest_vectors(table, F.col("vec_id") % 50 == 0)
+    found = lazy.toPandas()
+    # The size of Arrow batches must not matter, not even if it changes before the plan runs.
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
+    again = vectors.nearest_vectors(table, F.col("vec_id") % 50 == 0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, lazy.collect()))
     unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
     hits = 0
     for q, own in found.groupby("query_id"):

@@ -3,13 +3,16 @@
 Each distinct text gets a MinHash signature, and texts that share a band of it are compared. As near
 copies share many bands, the buckets of all bands are gathered under their most central member, the
 text whose bands are shared most; so a family of copies meets in a few groups instead of one per band.
-Groups are cut into parts of bounded size, and every two parts meet in a task that compares the whole
-texts, each pair in the first group that it shares. Tasks return how many links each text has and
-those links that join classes, never all pairs.
+Groups are cut into parts of bounded size, and every two parts meet in a task, each pair of texts in
+the first group that it shares. There a pair's MinHash values are compared step by step, and the pair is
+dropped once it is improbable, after the values seen, that it reaches the threshold. The rest are
+verified on their whole sets of n-grams. Tasks return how many links each text has and those links that
+join classes, never all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -24,6 +27,8 @@ from timelines.llm.words import mixed, shingles
 
 BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
+#: MinHash values compared before a pair is judged again, and the probability of reaching the threshold below which it goes.
+STEP, TOLERANCE = 24, 1e-6
 #: Distinct n-grams in one part of a group, about.
 PART_GRAMS = 50_000
 
@@ -40,9 +45,30 @@ def min_hashes(grams: np.ndarray) -> np.ndarray:
     return mixed(out)
 
 
+def matches_needed(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
+    """After each :data:`STEP` of compared values, the fewest equal ones with which a pair stays.
+
+    With all similarities equally likely beforehand and ``m`` of ``h`` values equal, the similarity
+    follows a Beta(m + 1, h - m + 1) distribution. It reaches the threshold ``t`` with the probability
+    that at most ``m`` of ``h + 1`` draws succeed which each do so with probability ``t``.
+    """
+    needed = []
+    for h in range(STEP, HASHES + 1, STEP):
+        m, reached = -1, 0.0
+        while m < h and reached < tolerance:
+            m += 1
+            reached += math.comb(h + 1, m) * threshold ** m * (1 - threshold) ** (h + 1 - m)
+        needed.append(m)
+    return needed
+
+
 def _sketches(documents: DataFrame, id: str, text: str, n: int) -> DataFrame:
-    """One row per distinct text with n-grams: its key, an owner row's id, number of n-grams and bands."""
-    fields = T.StructType([T.StructField("grams", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+    """One row per distinct text with n-grams: its key, an owner row's id, number of n-grams, bands and signature.
+
+    The signature holds 16 bits of each MinHash value.
+    """
+    fields = T.StructType([T.StructField("grams", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
+                           T.StructField("signature", T.BinaryType())])
 
     def sketch(value: bytes) -> list[tuple]:
         grams = shingles(value, n)
@@ -52,13 +78,13 @@ def _sketches(documents: DataFrame, id: str, text: str, n: int) -> DataFrame:
         bands = np.arange(BANDS, dtype=np.uint64)
         for row in hashes.reshape(BANDS, BAND_ROWS).T:
             bands = mixed(bands * _FACTORS[0] + row)
-        return [(len(grams), bands.view(np.int64).tolist())]
+        return [(len(grams), bands.view(np.int64).tolist(), hashes.astype(np.uint16).tobytes())]
 
     rows = documents.select(F.xxhash64(text).alias("key"), F.col(id).alias("owner"), F.col(text).alias("__whole"))
     one = rows.groupBy("key").agg(F.min("owner").alias("one"))
     made = per_text(rows, ["key", "owner"], fields, lambda: sketch, "__whole")
     return written(made.join(one.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & F.col("owner").eqNullSafe(F.col("one")))
-                   .select("key", "owner", "grams", "bands").dropDuplicates(["key"]))
+                   .select("key", "owner", "grams", "bands", "signature").dropDuplicates(["key"]))
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
@@ -72,34 +98,44 @@ def _groups(sketches: DataFrame) -> DataFrame:
     return shared.join(centres, "band").select("centre", "key").distinct()
 
 
-def links_between(keys: list[int], grams: list[np.ndarray], earlier: list[list[int]], left: np.ndarray, right: np.ndarray,
-                  threshold: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
+def links_between(keys: list[int], grams: list[np.ndarray], signatures: np.ndarray, earlier: list[list[int]], left: np.ndarray,
+                  right: np.ndarray, threshold: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Number of links of each text, and enough of the links to join all texts that links join.
 
     Texts of ``left`` are compared with those of ``right``; if both are the same, each pair once. Pairs
     that have a group in common in ``earlier`` don't count.
     """
     counts, joins, root = np.zeros(len(keys), np.int64), [], np.arange(len(keys))
-    sizes = np.array([len(g) for g in grams])
-    held, owners = np.concatenate([grams[i] for i in right]), np.repeat(right, sizes[right])
-    order = np.argsort(held, kind="stable")
-    held, owners = held[order], owners[order]
+    needed, sizes = matches_needed(threshold), np.array([len(g) for g in grams])
+    # N-grams are numbered, so that marks tell which of them a text holds.
+    held = np.unique(np.concatenate(grams), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    marks = np.zeros(len(held), bool)
     met: dict[int, list[int]] = {}
     for i in right.tolist():
         for group in earlier[i]:
             met.setdefault(group, []).append(i)
     once = left is right
     for i in left.tolist():
-        first, last = np.searchsorted(held, grams[i]), np.searchsorted(held, grams[i], "right")
-        found = last - first
-        places = np.arange(found.sum()) + np.repeat(first - np.cumsum(found) + found, found)
-        both = np.bincount(owners[places], minlength=len(keys))
-        linked = (both > 0) & (both / (sizes + sizes[i] - both) >= threshold)
-        if once:
-            linked[:i + 1] = False
+        skipped = np.zeros(len(keys), bool)
         for group in earlier[i]:
-            linked[met.get(group, [])] = False
-        others = np.flatnonzero(linked)
+            skipped[met.get(group, [])] = True
+        others = right[right > i] if once else right
+        others = others[~skipped[others]]
+        equal = np.zeros(len(others), np.int64)
+        for step, least in enumerate(needed):
+            values = slice(step * STEP, (step + 1) * STEP)
+            equal += (signatures[others, values] == signatures[i, values]).sum(axis=1)
+            others, equal = others[equal >= least], equal[equal >= least]
+        if not len(others):
+            continue
+        own = held[starts[i]:starts[i] + sizes[i]]
+        marks[own] = True
+        first = np.cumsum(sizes[others]) - sizes[others]
+        places = np.arange(sizes[others].sum()) + np.repeat(starts[others] - first, sizes[others])
+        both = np.add.reduceat(marks[held[places]], first, dtype=np.int64)
+        marks[own] = False
+        others = others[both / (sizes[others] + sizes[i] - both) >= threshold]
         counts[i] += len(others)
         counts[others] += 1
         roots, at = np.unique(root[others], return_index=True)
@@ -122,17 +158,19 @@ def _links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, n: int, thr
     rows = (groups.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts"))).withColumn("other", other)
             .join(own, "key").join(texts, "key")
             .select("centre", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "key",
-                    F.filter("centres", lambda c: c < F.col("centre")).alias("earlier"), "text"))
+                    F.filter("centres", lambda c: c < F.col("centre")).alias("earlier"), "signature", "text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(6)), batch.column(6)))
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(7)), batch.column(7)))
         for (_, low, high), members in groupby(rows, lambda row: row[:3]):
-            part, keys, earlier, grams = zip(*((p, key, met, shingles(value.as_py(), n)) for _, _, _, p, key, met, value in members))
+            part, keys, earlier, signatures, grams = zip(*((p, key, met, signature, shingles(value.as_py(), n))
+                                                           for _, _, _, p, key, met, signature, value in members))
             left = np.flatnonzero(np.array(part) == low)
             right = left if low == high else np.flatnonzero(np.array(part) == high)
             if not len(left) or not len(right):
                 continue
-            counts, joins = links_between(keys, grams, earlier, left, right, threshold)
+            values = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(keys), HASHES)
+            counts, joins = links_between(keys, grams, values, earlier, left, right, threshold)
             linked = np.flatnonzero(counts)
             a, b = zip(*joins) if joins else ((), ())
             yield pa.RecordBatch.from_arrays(
@@ -180,10 +218,10 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     documents = documents.select(id, F.coalesce(F.col(text), F.lit("")).alias(text))
     sketches = _sketches(documents, id, text, n)
     groups = written(_groups(sketches))
-    needed = groups.select("key").distinct().join(sketches.select("key", "owner"), "key")
+    needed = groups.select("key").distinct().join(sketches.select("key", "owner", "signature"), "key")
     texts = (documents.select(F.xxhash64(text).alias("key"), F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
              .join(needed.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & F.col("id").eqNullSafe(F.col("owner")))
-             .select("key", "text").dropDuplicates(["key"]))
+             .select("key", "signature", "text").dropDuplicates(["key"]))
     links = written(_links(groups, sketches, texts, n, threshold))
     counts = links.where("b is null").groupBy(F.col("a").alias("end")).agg(F.sum("n_links").alias("n_links"))
     roots = connected(links.where("b is not null"))

@@ -49,18 +49,21 @@ def _logit(p: Column) -> Column:
     return F.ln(p / (1 - p))
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
+def _strength(groups: DataFrame, centre: Column, around: Column) -> float:
     """How many documents a group's prior counts for: few if groups differ, many if they don't.
 
-    The variance of the groups' means beyond what their documents' own spread explains, by moments.
+    By moments: the variance of the groups' means around their ``centre``, the mean of the ``around``
+    documents that they are part of, beyond what their documents' own spread explains.
     """
-    own = F.greatest(F.col("squares") / F.col("n") - F.pow(F.col("total") / F.col("n"), 2), F.lit(0.0))
+    n, mean = F.col("n"), F.col("total") / F.col("n")
+    own = F.greatest(F.col("squares") / n - F.pow(mean, 2), F.lit(0.0))
+    free = 1 - n / around
     row = groups.where("n > 1").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - mean, 2)).alias("between"),
-        F.sum(own * F.col("n") / (F.col("n") - 1)).alias("within"), F.sum(own * F.col("n")).alias("spread")).first()
-    if not row.n:
+        F.sum("n").alias("n"), F.sum(n * free).alias("free"), F.sum(n * F.pow(mean - centre, 2)).alias("between"),
+        F.sum(own * n / (n - 1) * free).alias("within"), F.sum(own * n).alias("spread")).first()
+    if not row.free:
         return 1e6
-    variance = (row.between - row.within) / row.n
+    variance = (row.between - row.within) / row.free
     return min(max(row.spread / row.n / variance if variance > 1e-9 else 1e6, 1.0), 1e6)
 
 
@@ -73,11 +76,14 @@ def site_posteriors(rated: DataFrame, weight: float = 1.0) -> DataFrame:
     sums = [F.count("*").alias("n"), F.sum("own").alias("total"), F.sum(F.col("own") * F.col("own")).alias("squares")]
     paths = written(rated.groupBy("host", "path").agg(*sums))
     hosts = paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares")))
-    mean = hosts.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
-    of_host, of_path = _strength(hosts, mean), _strength(paths, mean)
-    sites = (paths.drop("squares").join(hosts.select(F.col("host").alias("h"), F.col("n").alias("host_n"), F.col("total").alias("host_total")),
-                                        F.col("host").eqNullSafe(F.col("h")))
-             .select(F.col("host").alias("h"), F.col("path").alias("p"), "n", "total", "host_n", "host_total"))
+    whole = hosts.agg(F.sum("n").alias("n"), F.sum("total").alias("total")).first()
+    mean = whole.total / whole.n if whole.n else 0.0
+    sites = (paths.join(hosts.select(F.col("host").alias("h"), F.col("n").alias("host_n"), F.col("total").alias("host_total")),
+                        F.col("host").eqNullSafe(F.col("h")))
+             .select("h", F.col("path").alias("p"), "n", "total", "squares", "host_n", "host_total"))
+    of_host = _strength(hosts, F.lit(mean), F.lit(whole.n))
+    of_path = _strength(sites, F.col("host_total") / F.col("host_n"), F.col("host_n"))
+    sites = sites.drop("squares")
     host = (F.col("host_total") - F.col("own") + of_host * mean) / (F.col("host_n") - 1 + of_host)
     path = (F.col("total") - F.col("own") + of_path * host) / (F.col("n") - 1 + of_path)
     shifted = _logit(F.col("own")) + weight * (_logit(path) - _logit(F.lit(mean)))

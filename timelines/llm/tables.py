@@ -21,12 +21,14 @@ def written(df: DataFrame) -> DataFrame:
     """``df`` written to the session's shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor re-reads the table instead of recomputing it. The
-    folder is removed when the application ends. Where the session names no checkpoint folder
-    (local runs), a new temporary one is set.
+    folder is removed when the application ends. Where the session names no checkpoint folder,
+    a local run sets a new temporary one; on a cluster that is an error, as executors could not read it.
     """
     spark = df.sparkSession
     root = stage_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="timelines-"))
         root = spark.sparkContext.getCheckpointDir()
     folder = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"

@@ -22,8 +22,8 @@ from timelines.session import ship_package
 #: Vectors that the rotations and the radius are fitted on, at most.
 SAMPLE_ROWS = 10_000
 BITS, SUBSTRING = 256, 16
-#: Vectors per indexed chunk and queries per block; a task holds one of each.
-CHUNK, BLOCK = 8192, 2048
+#: Vectors per indexed chunk, of which a task holds one at a time, and queries searched at once.
+CHUNK, BLOCK = 8192, 64
 
 
 def usable(vector: str) -> Column:
@@ -86,33 +86,50 @@ class CodeIndex:
         return rows[near], columns[near]
 
 
-def _matrix(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    rows = column.flatten()
-    vectors = rows.field(1)
-    return rows.field(0).to_numpy(zero_copy_only=False), vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+def _matrix(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of rows."""
+    vectors = [b.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1) for b in batches]
+    return np.concatenate([b.column("id").to_numpy(zero_copy_only=False) for b in batches]), np.concatenate(vectors)
 
 
-def _search(vectors: DataFrame, queries: DataFrame, rotations: np.ndarray, radius: int, k: int) -> DataFrame:
-    """Nearest vectors within the radius of each query: every chunk of vectors meets every block of queries."""
-    ship_package(vectors.sparkSession)
-    vectors.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-    chunks, blocks = (max(1, -(-rows.count() // size)) for rows, size in ((vectors, CHUNK), (queries, BLOCK)))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Each batch cut where the chunk changes, or where its queries begin."""
+    for batch in batches:
+        chunk, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("chunk", "asks"))
+        cuts = np.flatnonzero(np.diff(chunk * 2 + asks)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if end > start:
+                yield (int(chunk[start]), bool(asks[start])), batch.slice(start, end - start)
+
 
-    def packed(rows: DataFrame, parts: int, part: str, name: str) -> DataFrame:
-        return (rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias(part))
-                .agg(F.collect_list(F.struct("id", "vector")).alias(name)))
+def _search(vectors: DataFrame, queries: DataFrame, rotations: np.ndarray, radius: int, k: int) -> DataFrame:
+    """Nearest vectors within the radius of each query: every chunk of vectors is indexed and meets all queries.
 
-    pairs = (packed(vectors, chunks, "chunk", "rows")
-             .join(packed(queries, blocks, "block", "queries").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))), "chunk")
-             .select("rows", "queries"))
+    A chunk's vectors come first in its task, and its queries stream past them.
+    """
+    ship_package(vectors.sparkSession)
+    chunks = max(1, -(-vectors.count() // CHUNK))
+    own = F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int")
+    rows = (vectors.select(own.alias("chunk"), F.lit(False).alias("asks"), "id", "vector")
+            .unionByName(queries.select(F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), F.lit(True).alias("asks"), "id", "vector"))
+            .repartitionById(chunks, "chunk").sortWithinPartitions("chunk", "asks"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, rows = _matrix(batch.column(0))
-            query_ids, wanted = _matrix(batch.column(1))
-            index, norms = CodeIndex(encode(rows, rotations)), np.linalg.norm(rows, axis=1)
-            for at in range(0, len(wanted), 64):
-                some, own = wanted[at:at + 64], query_ids[at:at + 64]
+        held, chunk, index = [], None, None
+        for (number, asks), run in _runs(batches):
+            if number != chunk:
+                held, chunk, index = [], number, None
+            if not asks:
+                held.append(run)
+                continue
+            if not held:
+                continue
+            if index is None:
+                ids, rows = _matrix(held)
+                index, norms = CodeIndex(encode(rows, rotations)), np.linalg.norm(rows, axis=1)
+            query_ids, wanted = _matrix([run])
+            for at in range(0, len(wanted), BLOCK):
+                some, own = wanted[at:at + BLOCK], query_ids[at:at + BLOCK]
                 q, r = index.within(encode(some, rotations), radius)
                 other = own[q] != ids[r]
                 q, r = q[other], r[other]
@@ -125,7 +142,7 @@ def _search(vectors: DataFrame, queries: DataFrame, rotations: np.ndarray, radiu
                 yield pa.RecordBatch.from_arrays([pa.array(own[q[best]]), pa.array(ids[r[best]]), pa.array(scores[best])],
                                                  names=["query_id", "id", "score"])
 
-    found = pairs.mapInArrow(search, "query_id long, id long, score double")
+    found = rows.mapInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
