@@ -26,6 +26,7 @@ from timelines.operators import aggregates as AG
 from timelines.operators import filters as PF
 from timelines.operators.dictionary import (
     canonicalize, checked_broadcast, feature_names, resolve_dictionary)
+from timelines.operators.imputation import fill_gaps
 from timelines.plans import presets as P
 from timelines.session import apply_required_conf, stage_root
 from timelines.sources.stages import StageStore, _Fs
@@ -362,6 +363,29 @@ def next_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store.materialize("next_day_events", build, P.settings(), jobs.all_inputs)
 
 
+def imputed_stay_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid stay-day with its missing measurements estimated from the others, written as a stage.
+
+    ``n_filled`` counts the estimates of a row. The outcome takes no part in them.
+    """
+    jobs = ClinicalJobs.of(spark, data_dir)
+
+    def build() -> DataFrame:
+        days = dict(jobs.cohort_steps)["non_negative"]
+        return fill_gaps(days.select("stay_id", "chart_date", *P.COHORT_MEASUREMENTS, "DEATH"), P.COHORT_MEASUREMENTS)
+
+    return jobs.store.materialize("imputed_stay_days", build, P.settings(), jobs.all_inputs, entity="stay_id")
+
+
+def death_rate_by_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, stays and death rate of stay-days with all measurements and of those with gaps.
+
+    If the rates differ, a cohort of complete rows alone is biased.
+    """
+    return (imputed_stay_days(spark, data_dir).groupBy((F.col("n_filled") == 0).alias("complete"))
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("stay_id").alias("n_stays"), F.avg("DEATH").alias("death_rate")))
+
+
 def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI, oxygenation ratio and respiratory compliance per stay-day.
 
