@@ -92,16 +92,13 @@ class _Fs:
         finally:
             stream.close()
 
-    def replace_text(self, p: str, text: str) -> None:
-        """Write a small file so that readers find either the old or the new text."""
-        tmp = self._path(f"{p}.{uuid.uuid4().hex}")
-        out = self._fs(p).create(tmp)
-        out.write(text.encode())
-        out.close()
-        rename = self.jvm.org.apache.hadoop.fs.Options.Rename
-        how = self.spark._sc._gateway.new_array(rename, 1)
-        how[0] = rename.OVERWRITE
-        self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(tmp.toUri(), self.conf).rename(tmp, self._path(p), how)
+    def names(self, p: str) -> list[str]:
+        """Names of everything directly in a folder; none if it is absent."""
+        fs, path = self._fs(p), self._path(p)
+        return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+    def create_empty(self, p: str) -> None:
+        self._fs(p).create(self._path(p), False).close()
 
     def folder_signature(self, p: str) -> list:
         """Name, size and modification time of everything directly in a folder."""
@@ -112,8 +109,8 @@ class _Fs:
                       for s in fs.listStatus(self._path(p)))
 
 
-#: Names a table's current version.
-_CURRENT = "CURRENT"
+#: Start of the names of empty files that mark versions; the last one by name marks the current version.
+_CURRENT = "_current-"
 
 #: One lock per stage, so that parallel callers build it once.
 _LOCKS: dict[str, threading.RLock] = {}
@@ -242,14 +239,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
         df.write.option("header", True).option("nullValue", "").csv(folder)
     else:
         df.write.parquet(folder)
-    _Fs(df.sparkSession).replace_text(f"{path.rstrip('/')}/{_CURRENT}", version)
+    fs = _Fs(df.sparkSession)
+    last = max((n for n in fs.names(path) if n.startswith(_CURRENT)), default=f"{_CURRENT}0-")
+    number = int(last.split("-")[1]) + 1
+    # Marks are only added: file systems may delete a file before they replace it, and a reader could find none.
+    fs.create_empty(f"{path.rstrip('/')}/{_CURRENT}{number:012d}-{version}")
     return folder
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the current version of a table written by :func:`write_table`; None without one."""
-    fs, pointer = _Fs(spark), f"{path.rstrip('/')}/{_CURRENT}"
-    return f"{path.rstrip('/')}/{fs.first_line(pointer)}" if fs.exists(pointer) else None
+    marks = [n for n in _Fs(spark).names(path) if n.startswith(_CURRENT)]
+    return f"{path.rstrip('/')}/{max(marks).split('-')[2]}" if marks else None
 
 
 def export_csv(df: DataFrame, path: str, decimals: int = 5,
