@@ -36,3 +36,16 @@ def test_each_background_centre_is_the_mean_of_its_nearest_rows(spark):
         assert centre == pytest.approx(x[nearest == i].mean(0)) and found.weight[i] == pytest.approx((nearest == i).mean())
     with pytest.raises(RuntimeError):
         kmeans_background(df, ["a", "b"], k=5, max_refine=0)
+
+
+def test_background_reads_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def told(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    df = spark.range(200).selectExpr("double(id % 17) a", "double(id % 5) b").mapInPandas(told, "a double, b double")
+    assert kmeans_background(df, ["a", "b"], k=3).count() == 3
+    assert seen.value == 200
