@@ -24,6 +24,13 @@ def test_stage_counts_never_rise(spark, source):
     assert reg[3]["n_rows"] <= reg[2]["n_rows"] and reg[4]["n_rows"] <= reg[3]["n_rows"]
 
 
+def test_log_is_not_sorted_before_its_rows_are_dealt_out(spark, sf0001):
+    log = clinical.ClinicalJobs(spark, sf0001, store_root=None).ingested
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange hashpartitioning(row_id"):]
+    assert "Sort" not in below[:below.index("FileScan")]
+
+
 def test_panel_keys_unique_and_cohort_clean(spark, source):
     panel = clinical.build_daily_panel(spark, source)
     assert panel.count() == panel.select("stay_id", "chart_date").distinct().count()
