@@ -34,6 +34,14 @@ def test_daily_panel_first_value_by_time_then_row(spark):
     assert {r["d"].day: r["HR"] for r in by_row.collect()} == {1: 90.0, 2: 85.0}
 
 
+def test_daily_panel_deals_rows_out_once(spark):
+    df = spark.range(100).selectExpr("id row_id", "id % 7 stay_id", "id % 3 d", "'HR' feature", "id * 1.0D v", "id % 5 t")
+    panel = AG.daily_panel(df, "stay_id", "d", "feature", "v", ["HR", "RR"], ["t", "row_id"])
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_completeness_curve_example(spark):
     days = [("a", 1), ("b", 1), ("d", 1), ("b", 2), ("c", 2), ("a", 3), ("b", 3), ("c", 3), ("a", 4)]
     df = spark.createDataFrame([(d, it) for it, d in days], "day int, item string").withColumn("k", F.lit(1))
