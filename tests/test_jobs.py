@@ -31,6 +31,13 @@ def test_log_is_not_sorted_before_its_rows_are_dealt_out(spark, sf0001):
     assert "Sort" not in below[:below.index("FileScan")]
 
 
+def test_copies_are_dropped_without_aggregating_the_log(spark, sf0001):
+    log = clinical.ClinicalJobs(spark, sf0001, store_root=None).ingested
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Exchange hashpartitioning(row_id")]
+    assert log.count() == log.select("row_id").distinct().count()
+
+
 def test_panel_keys_unique_and_cohort_clean(spark, source):
     panel = clinical.build_daily_panel(spark, source)
     assert panel.count() == panel.select("stay_id", "chart_date").distinct().count()
